@@ -143,3 +143,47 @@ def company_entity_matching(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("_b.company_key").alias("company_key"), F.col("_b.company_symbol").alias("company_symbol"),
         "score", F.col("_b.matched_on").alias("matched_on"),
         (F.col("_b.company_symbol") == F.col("symbol")).alias("symbol_agrees"))
+
+
+# ---- reference SQL (DuckDB) for the jobs above; tables are views by name -------------
+
+_SOURCE = ("c.company_symbol, c.exchange_key, c.created_at, c.company_shortname, c.company_fullname, "
+           "c.industry_key, c.phone, c.website, c.country_key, c.currency_key")
+
+NEW_OR_CHANGED_SQL = f"""
+SELECT {_SOURCE}, true AS is_new FROM company_changes c
+WHERE NOT EXISTS (SELECT 1 FROM dim_company d WHERE d.company_symbol = c.company_symbol
+                  AND d.exchange_key = c.exchange_key)
+UNION ALL
+SELECT {_SOURCE}, false AS is_new FROM company_changes c JOIN dim_company d
+  ON d.company_symbol = c.company_symbol AND d.exchange_key = c.exchange_key
+WHERE d.is_current AND d.created_at < c.created_at
+"""
+
+EXPIRED_COMPANY_ROWS_SQL = f"""
+WITH ch AS (SELECT DISTINCT c.company_symbol, c.exchange_key FROM company_changes c JOIN dim_company d
+              ON d.company_symbol = c.company_symbol AND d.exchange_key = c.exchange_key
+            WHERE d.is_current AND d.created_at < c.created_at)
+SELECT d.company_key, d.company_symbol, d.company_shortname, d.company_fullname, d.company_display,
+       d.industry_key, d.business_description, d.exchange_key, d.location_key, d.previous_name,
+       d.name_change_date, d.phone, d.fax_number, d.website, d.ipo_date, d.country_key, d.currency_key,
+       d.created_at, d.updated_at,
+       CASE WHEN ch.company_symbol IS NOT NULL AND d.is_current THEN false ELSE d.is_current END AS is_current,
+       d.effective_date,
+       CASE WHEN ch.company_symbol IS NOT NULL AND d.is_current THEN DATE '2026-01-01' ELSE d.expiry_date END
+         AS expiry_date
+FROM dim_company d LEFT JOIN ch ON ch.company_symbol = d.company_symbol AND ch.exchange_key = d.exchange_key
+"""
+
+DAY_PARTITION_COUNTS_SQL = "SELECT effective_date, count(*) AS rows FROM dim_company GROUP BY effective_date"
+
+VERSION_COUNTS_SQL = """
+WITH c AS (SELECT count(*) AS versions, count(*) FILTER (WHERE is_current) AS cur
+           FROM dim_customer GROUP BY customer_id),
+k AS (SELECT count(*) AS versions, count(*) FILTER (WHERE is_current) AS cur
+      FROM dim_company GROUP BY company_symbol, exchange_key)
+SELECT 'customer' AS dimension, versions, count(*) AS keys, count(*) FILTER (WHERE cur = 1) AS current_keys
+FROM c GROUP BY versions
+UNION ALL
+SELECT 'company', versions, count(*), count(*) FILTER (WHERE cur = 1) FROM k GROUP BY versions
+"""

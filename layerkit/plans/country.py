@@ -365,3 +365,112 @@ def load_landing(spark: SparkSession, objects: list[str], landing_root: str, tab
     landed = spark.read.option("basePath", landing_root).parquet(*objects).drop("batch")
     cleaning.require_columns(landed, spark.table(table).columns)
     sinks.overwrite_partitions(landed, table, path, "ingested_time", required=spark.table(table).columns)
+
+
+# ---- reference SQL (DuckDB) for the jobs above; tables are views by name -------------
+
+_PADDED_ISO_NUM = ("CASE WHEN iso_num IS NULL THEN NULL "
+                   "WHEN length(CAST(abs(iso_num) AS VARCHAR)) < 4 THEN lpad(CAST(abs(iso_num) AS VARCHAR), 4, '0') "
+                   "ELSE CAST(abs(iso_num) AS VARCHAR) END")
+
+DISTINCT_COUNTRY_ROWS_SQL = """
+SELECT DISTINCT country, country_common, iso2, iso3, iso_num, ingested_time FROM country_bronze
+"""
+
+SILVER_COUNTRY_NAMES_SQL = """
+SELECT country AS COUNTRY_NAME, country_common AS COUNTRY_FULL_NAME, iso2 AS COUNTRY_ISO_CODE_2,
+       iso3 AS COUNTRY_ISO_CODE_3, iso_num AS COUNTRY_NUM_CODE, ingested_time AS INGESTED_TIME
+FROM country_bronze
+"""
+
+PADDED_COUNTRY_KEY_SQL = f"""
+SELECT iso_num, {_PADDED_ISO_NUM} AS COUNTRY_KEY FROM (SELECT DISTINCT iso_num FROM country_bronze)
+"""
+
+BATCH_DATE_LABEL_SQL = """
+SELECT ingested_time, strftime(make_timestamp(epoch_us(ingested_time) + 25200000000), '%Y%m%d') AS batch_date,
+       'iso_country_profiles/country_iso_profiles_'
+         || strftime(make_timestamp(epoch_us(ingested_time) + 25200000000), '%Y%m%d') || '.parquet' AS path
+FROM (SELECT DISTINCT ingested_time FROM country_bronze)
+"""
+
+BATCH_ROW_COUNTS_SQL = """
+SELECT ingested_time, sum(n)::BIGINT AS rows, count(*)::BIGINT AS distinct_rows,
+       (sum(n) - count(*))::BIGINT AS duplicates
+FROM (SELECT country, country_common, iso2, iso3, iso_num, ingested_time, count(*) AS n
+      FROM country_bronze GROUP BY ALL)
+GROUP BY ingested_time
+"""
+
+PREVIEW_ROWS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY ingested_time DESC NULLS LAST, iso2 NULLS LAST, country NULLS LAST,
+            country_common NULLS LAST, iso3 NULLS LAST, iso_num NULLS LAST) AS INTEGER) AS rank,
+       country, country_common, iso2, iso3, iso_num, ingested_time
+FROM country_bronze
+ORDER BY rank LIMIT 20
+"""
+
+DENSE_SEQUENCE_KEY_SQL = """
+SELECT CASE WHEN length(CAST(n AS VARCHAR)) < 4 THEN lpad(CAST(n AS VARCHAR), 4, '0') ELSE CAST(n AS VARCHAR) END
+         AS seq_id, country, country_common, iso2, iso3, iso_num, ingested_time
+FROM (SELECT *, row_number() OVER (ORDER BY iso2 NULLS LAST, country NULLS LAST, country_common NULLS LAST,
+             iso3 NULLS LAST, iso_num NULLS LAST, ingested_time NULLS LAST) AS n
+      FROM (SELECT DISTINCT country, country_common, iso2, iso3, iso_num, ingested_time FROM country_bronze))
+"""
+
+COUNTRY_RECORD_HASH_SQL = """
+SELECT iso2, iso3, iso_num, country,
+       sha256(concat_ws('||', iso2, iso3, CAST(iso_num AS VARCHAR), country)) AS record_hash
+FROM country_bronze
+"""
+
+ALL_BRONZE_ROWS_SQL = """
+SELECT country, country_common, iso2, iso3, iso_num, ingested_time FROM country_bronze
+"""
+
+COUNTRY_CODE_CONFLICTS_SQL = """
+WITH a AS (
+  SELECT iso2,
+         list_sort(list(DISTINCT iso3) FILTER (WHERE iso3 IS NOT NULL)) AS iso3_values,
+         list_sort(list(DISTINCT iso_num) FILTER (WHERE iso_num IS NOT NULL)) AS iso_num_values
+  FROM country_bronze WHERE iso2 IS NOT NULL GROUP BY iso2)
+SELECT iso2, coalesce(iso3_values, []::VARCHAR[]) AS iso3_values,
+       coalesce(iso_num_values, []::BIGINT[]) AS iso_num_values
+FROM a WHERE len(coalesce(iso3_values, [])) > 1 OR len(coalesce(iso_num_values, [])) > 1
+"""
+
+COUNTRY_BATCH_DRIFT_SQL = """
+WITH b AS (SELECT ingested_time, lag(ingested_time) OVER (ORDER BY ingested_time) AS previous_ingested_time
+           FROM (SELECT DISTINCT ingested_time FROM country_bronze)),
+s AS (SELECT iso2, ingested_time,
+             list_sort(list(DISTINCT to_json(struct_pack(country := country, country_common := country_common,
+                                                         iso3 := iso3, iso_num := iso_num)))) AS st
+      FROM country_bronze WHERE iso2 IS NOT NULL GROUP BY iso2, ingested_time)
+SELECT c.iso2, c.ingested_time, b.previous_ingested_time
+FROM s c JOIN b ON c.ingested_time = b.ingested_time
+JOIN s p ON p.iso2 = c.iso2 AND p.ingested_time = b.previous_ingested_time
+WHERE c.st <> p.st
+"""
+
+APPENDED_TWICE_SQL = """
+SELECT country, country_common, iso2, iso3, iso_num, ingested_time FROM country_bronze
+UNION ALL
+SELECT country, country_common, iso2, iso3, iso_num, ingested_time FROM country_bronze
+"""
+
+REPLACED_BATCH_SQL = """
+SELECT country, iso2, iso3, iso_num, ingested_time FROM country_bronze
+WHERE ingested_time >= TIMESTAMPTZ '2025-01-01 00:00:00+00'
+"""
+
+LATEST_BATCH_ROWS_SQL = """
+SELECT country, country_common, iso2, iso3, iso_num, ingested_time FROM country_bronze
+WHERE ingested_time = (SELECT max(ingested_time) FROM country_bronze)
+"""
+
+SILVER_COUNTRIES_SQL = f"""
+SELECT {_PADDED_ISO_NUM} AS COUNTRY_KEY, country AS COUNTRY_NAME, country_common AS COUNTRY_FULL_NAME,
+       iso2 AS COUNTRY_ISO_CODE_2, iso3 AS COUNTRY_ISO_CODE_3, iso_num AS COUNTRY_NUM_CODE,
+       ingested_time AS INGESTED_TIME
+FROM (SELECT DISTINCT country, country_common, iso2, iso3, iso_num, ingested_time FROM country_bronze)
+"""

@@ -152,3 +152,49 @@ def currency_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
                                  F.lag("ingested_time").over(w).alias("_prev_time"))
     return with_prev.filter(F.col("_prev_time").isNotNull() & ~F.col("old_name").eqNullSafe(F.col("name"))) \
         .select("currency_code", "ingested_time", "old_name", F.col("name").alias("new_name"))
+
+
+# ---- reference SQL (DuckDB) for the jobs above; tables are views by name -------------
+
+_CURRENCY_BRONZE_CTE = """
+bronze AS (
+  SELECT k AS currency_code,
+         json_extract_string(inner_obj, '$.name') AS name,
+         json_extract_string(inner_obj, '$.name_plural') AS name_plural,
+         json_extract_string(inner_obj, '$.symbol') AS symbol,
+         json_extract_string(inner_obj, '$.symbol_native') AS symbol_native,
+         TRY_CAST(json_extract(inner_obj, '$.decimal_digits') AS BIGINT) AS decimal_digits,
+         TRY_CAST(json_extract(inner_obj, '$.rounding') AS DOUBLE) AS rounding,
+         json_extract_string(inner_obj, '$.code') AS code,
+         landed_at AS ingested_time
+  FROM (SELECT landed_at, k, json_extract(body, '$."' || k || '"') AS inner_obj
+        FROM (SELECT landed_at, body, unnest(json_keys(body)) AS k FROM currency_files
+              WHERE json_valid(body) AND json_type(body::JSON) = 'OBJECT')))
+"""
+
+BRONZE_CURRENCIES_SQL = f"WITH {_CURRENCY_BRONZE_CTE} SELECT * FROM bronze"
+
+STAMPED_CURRENCIES_SQL = f"""
+WITH {_CURRENCY_BRONZE_CTE}
+SELECT currency_code, name, name_plural, symbol, symbol_native, decimal_digits, rounding, code,
+       TIMESTAMPTZ '2026-01-01 00:00:00+00' AS Ingested_Time
+FROM bronze
+"""
+
+CURRENCY_ORPHANS_SQL = f"""
+WITH {_CURRENCY_BRONZE_CTE},
+b AS (SELECT DISTINCT currency_code AS code FROM bronze),
+d AS (SELECT DISTINCT CURRENCY_ISO_CODE AS code FROM dim_currency WHERE IS_CURRENT)
+SELECT code, 'BRONZE_ONLY' AS side FROM b WHERE code NOT IN (SELECT code FROM d WHERE code IS NOT NULL)
+UNION ALL
+SELECT code, 'DIMENSION_ONLY' AS side FROM d WHERE code NOT IN (SELECT code FROM b WHERE code IS NOT NULL)
+"""
+
+CURRENCY_CHANGE_LOG_SQL = f"""
+WITH {_CURRENCY_BRONZE_CTE},
+per AS (SELECT currency_code, ingested_time, max(name) AS name FROM bronze GROUP BY currency_code, ingested_time),
+w AS (SELECT *, lag(name) OVER (PARTITION BY currency_code ORDER BY ingested_time) AS old_name,
+             lag(ingested_time) OVER (PARTITION BY currency_code ORDER BY ingested_time) AS prev_time FROM per)
+SELECT currency_code, ingested_time, old_name, name AS new_name FROM w
+WHERE prev_time IS NOT NULL AND old_name IS DISTINCT FROM name
+"""

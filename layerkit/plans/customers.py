@@ -146,3 +146,102 @@ def insert_rows_by_position(spark: SparkSession, base_dir: str, snapshot_date: d
     rows = new.select(*[values.get(c, F.col(c)).alias(c) for c in order])
     sinks.insert_by_position(rows, table)
     return spark.table(table).select(*DIM_COLUMNS)
+
+
+# ---- reference SQL (DuckDB) for the jobs above; tables are views by name -------------
+
+_LATEST_SNAPSHOT = """
+snap AS (SELECT customer_id, email, first_name, datetime_updated FROM customer_snapshot
+         WHERE snapshot_date = (SELECT max(snapshot_date) FROM customer_snapshot))
+"""
+
+CHANGED_CUSTOMER_ROWS_SQL = f"""
+WITH {_LATEST_SNAPSHOT}
+SELECT s.customer_id, s.email, s.first_name, s.datetime_updated
+FROM snap s JOIN dim_customer d ON d.customer_id = s.customer_id AND d.is_current
+     AND d.datetime_updated < s.datetime_updated
+"""
+
+SOFT_DELETED_CUSTOMERS_SQL = f"""
+WITH {_LATEST_SNAPSHOT}, keys AS (SELECT DISTINCT customer_id FROM snap WHERE customer_id IS NOT NULL)
+SELECT d.customer_id, d.email, d.first_name, d.datetime_updated, d.valid_from, d.valid_to, d.is_current,
+       CASE WHEN k.customer_id IS NULL THEN false ELSE d.is_active END AS is_active
+FROM dim_customer d LEFT JOIN keys k ON k.customer_id = d.customer_id
+"""
+
+STAGED_MERGE_SOURCE_SQL = f"""
+WITH {_LATEST_SNAPSHOT}, src AS (SELECT * FROM snap WHERE customer_id IS NOT NULL)
+SELECT customer_id AS join_key, customer_id, email, first_name, datetime_updated FROM src
+UNION ALL
+SELECT NULL::BIGINT, s.customer_id, s.email, s.first_name, s.datetime_updated
+FROM src s JOIN dim_customer d ON d.customer_id = s.customer_id AND d.is_current
+     AND d.datetime_updated < s.datetime_updated
+"""
+
+CUSTOMER_MERGE_SQL = f"""
+WITH {_LATEST_SNAPSHOT},
+s AS (SELECT customer_id, email, first_name, datetime_updated FROM (
+        SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY datetime_updated DESC NULLS LAST,
+                                     email DESC NULLS LAST, first_name DESC NULLS LAST) AS rn
+        FROM snap WHERE customer_id IS NOT NULL) WHERE rn = 1),
+j AS (SELECT d.*, s.customer_id AS s_id, s.datetime_updated AS s_ts,
+             coalesce(d.is_current AND d.datetime_updated < s.datetime_updated, false) AS closes
+      FROM dim_customer d LEFT JOIN s ON s.customer_id = d.customer_id)
+SELECT customer_id, email, first_name, datetime_updated, valid_from,
+       CASE WHEN closes THEN s_ts ELSE valid_to END AS valid_to,
+       CASE WHEN closes THEN false ELSE is_current END AS is_current,
+       CASE WHEN s_id IS NULL THEN false ELSE is_active END AS is_active
+FROM j
+UNION ALL
+SELECT s.customer_id, s.email, s.first_name, s.datetime_updated, s.datetime_updated, NULL, true, true
+FROM s
+WHERE NOT EXISTS (SELECT 1 FROM dim_customer d WHERE d.customer_id = s.customer_id)
+   OR EXISTS (SELECT 1 FROM j WHERE j.customer_id = s.customer_id AND j.closes)
+"""
+
+COSMETIC_EMAIL_SQL = """
+SELECT s.customer_id, s.snapshot_date, s.email AS snapshot_email, d.email AS current_email,
+       coalesce(s.datetime_updated = d.datetime_updated, false) AS same_time
+FROM customer_snapshot s JOIN dim_customer d ON d.customer_id = s.customer_id AND d.is_current
+WHERE s.customer_id IS NOT NULL AND s.email IS NOT NULL AND s.email <> d.email
+  AND lower(trim(s.email)) = lower(trim(d.email))
+"""
+
+INTEGRITY_ISSUES_SQL = """
+WITH d AS (SELECT *, row_number() OVER () AS rid FROM dim_customer),
+k AS (SELECT customer_id,
+             count(*) FILTER (WHERE is_current) AS cur,
+             bool_or(NOT is_current AND valid_to IS NULL) AS open_closed,
+             bool_or(is_current AND valid_to IS NOT NULL) AS closed_current,
+             bool_or(coalesce(valid_to <= valid_from, false)) AS bad,
+             count(DISTINCT is_active) > 1 AS mixed
+      FROM d GROUP BY customer_id),
+sp AS (SELECT * FROM d WHERE valid_from IS NOT NULL AND NOT coalesce(valid_to <= valid_from, false)),
+ov AS (SELECT DISTINCT a.customer_id FROM sp a JOIN sp b
+       ON a.customer_id IS NOT DISTINCT FROM b.customer_id AND a.rid <> b.rid
+       AND a.valid_from < coalesce(b.valid_to, TIMESTAMPTZ '9999-12-31 23:59:59+00')
+       AND b.valid_from < coalesce(a.valid_to, TIMESTAMPTZ '9999-12-31 23:59:59+00'))
+SELECT customer_id, 'NO_CURRENT' AS issue FROM k WHERE cur = 0
+UNION ALL SELECT customer_id, 'MANY_CURRENT' FROM k WHERE cur > 1
+UNION ALL SELECT customer_id, 'OPEN_CLOSED' FROM k WHERE open_closed
+UNION ALL SELECT customer_id, 'CLOSED_CURRENT' FROM k WHERE closed_current
+UNION ALL SELECT customer_id, 'BAD_INTERVAL' FROM k WHERE bad
+UNION ALL SELECT customer_id, 'MIXED_ACTIVE' FROM k WHERE mixed
+UNION ALL SELECT customer_id, 'OVERLAP' FROM ov
+"""
+
+CUSTOMER_AS_OF_SQL = """
+SELECT customer_id, email, first_name, valid_from, is_active FROM dim_customer
+WHERE valid_from <= TIMESTAMPTZ '2025-01-01 00:00:00+00'
+  AND (valid_to IS NULL OR TIMESTAMPTZ '2025-01-01 00:00:00+00' < valid_to)
+"""
+
+INSERTED_BY_POSITION_SQL = f"""
+WITH {_LATEST_SNAPSHOT}
+SELECT customer_id, email, first_name, datetime_updated, valid_from, valid_to, is_current, is_active
+FROM dim_customer
+UNION ALL
+SELECT customer_id, email, first_name, datetime_updated, datetime_updated, NULL, true, true
+FROM snap s WHERE customer_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM dim_customer d WHERE d.customer_id = s.customer_id)
+"""

@@ -120,3 +120,82 @@ def approx_market_cap_quantiles(spark: SparkSession, base_dir: str) -> DataFrame
     q = F.percentile_approx("market_cap", [0.5, 0.9], QUANTILE_ACCURACY)
     return rows.groupBy("sector").agg(F.count("*").alias("n"), q.alias("_q")).select(
         "sector", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+
+
+# ---- reference SQL (DuckDB) for the jobs above; tables are views by name -------------
+
+_WS = "chr(32) || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)"
+_TRIMMED = f"trim(symbol, {_WS})"
+_RULES = [
+    "symbol IS NOT NULL",
+    "coalesce(NOT contains(symbol, '^'), false)",
+    "coalesce(NOT regexp_matches(name, '(?i)(warrant|rights|units)'), true)",
+    "coalesce(industry <> 'Blank Checks', true)",
+    "coalesce(NOT isnan(market_cap) AND market_cap > 50000000, false)",
+    "sector IS NOT NULL AND industry IS NOT NULL",
+    "coalesce(volume > 10000, false)",
+]
+_PASSES = " AND ".join(f"({r})" for r in _RULES)
+_FIRST_FAILED = "CASE " + " ".join(f"WHEN NOT ({r}) THEN {i}" for i, r in enumerate(_RULES, 1)) + " ELSE 0 END"
+
+TRIMMED_SYMBOLS_SQL = f"SELECT file_date, exchange, {_TRIMMED} AS symbol FROM screener_rows"
+
+CARET_SPLIT_SQL = f"""
+SELECT file_date, exchange, {_TRIMMED} AS symbol,
+       CASE WHEN contains(symbol, '^') THEN 'REMOVED' ELSE 'CLEAN' END AS side
+FROM screener_rows WHERE symbol IS NOT NULL
+"""
+
+SCREENED_LISTINGS_SQL = f"SELECT file_date, exchange, {_TRIMMED} AS symbol FROM screener_rows WHERE {_PASSES}"
+
+SCREEN_FUNNEL_SQL = f"""
+SELECT file_date, exchange, count(*) AS rows,
+       {", ".join(f"count(*) FILTER (WHERE r = {i}) AS failed_{i}" for i in range(1, 8))},
+       count(*) FILTER (WHERE r = 0) AS passed
+FROM (SELECT file_date, exchange, {_FIRST_FAILED} AS r FROM screener_rows)
+GROUP BY file_date, exchange
+"""
+
+_SETS = f"""
+sets AS (SELECT DISTINCT exchange, file_date, {_TRIMMED} AS symbol FROM screener_rows
+         WHERE symbol IS NOT NULL AND {_TRIMMED} <> ''),
+pairs AS (SELECT exchange, file_date, prev_date FROM (
+            SELECT exchange, file_date, lag(file_date) OVER (PARTITION BY exchange ORDER BY file_date) AS prev_date
+            FROM (SELECT DISTINCT exchange, file_date FROM screener_rows)) WHERE prev_date IS NOT NULL)
+"""
+
+LISTING_DAILY_DIFF_SQL = f"""
+WITH {_SETS}
+SELECT p.exchange, p.file_date, c.symbol, 'ADDED' AS change
+FROM pairs p JOIN sets c ON c.exchange = p.exchange AND c.file_date = p.file_date
+WHERE NOT EXISTS (SELECT 1 FROM sets o WHERE o.exchange = p.exchange AND o.file_date = p.prev_date
+                  AND o.symbol = c.symbol)
+UNION ALL
+SELECT p.exchange, p.file_date, o.symbol, 'REMOVED' AS change
+FROM pairs p JOIN sets o ON o.exchange = p.exchange AND o.file_date = p.prev_date
+WHERE NOT EXISTS (SELECT 1 FROM sets c WHERE c.exchange = p.exchange AND c.file_date = p.file_date
+                  AND c.symbol = o.symbol)
+"""
+
+SECTOR_BACKFILL_SQL = """
+WITH counts AS (SELECT industry, sector, count(*) AS n FROM screener_rows
+                WHERE sector IS NOT NULL AND industry IS NOT NULL GROUP BY industry, sector),
+learned AS (SELECT industry, arg_min(sector, (-n, sector)) AS predicted_sector FROM counts GROUP BY industry)
+SELECT r.file_date, r.exchange, r.symbol, r.industry, l.predicted_sector
+FROM screener_rows r LEFT JOIN learned l ON l.industry = r.industry
+WHERE r.sector IS NULL AND r.industry IS NOT NULL
+"""
+
+SECTOR_MARKET_CAP_SQL = f"""
+SELECT file_date, sector, count(DISTINCT symbol) AS listings, sum(market_cap) AS total_cap,
+       max(market_cap) AS max_cap
+FROM (SELECT DISTINCT file_date, exchange, {_TRIMMED} AS symbol, sector, market_cap
+      FROM screener_rows WHERE {_PASSES})
+GROUP BY file_date, sector
+"""
+
+LISTING_STREAM_COUNTS_SQL = f"""
+SELECT file_date, exchange, count(*) AS rows,
+       count(DISTINCT CASE WHEN {_TRIMMED} <> '' THEN {_TRIMMED} END) AS symbols
+FROM screener_rows GROUP BY file_date, exchange
+"""

@@ -84,11 +84,10 @@ def top_looked_up_symbols(spark: SparkSession, base_dir: str, k: int = 20) -> Da
     from pyspark.sql import Window
 
     rows = records.unique_fetches(fetches(spark, base_dir))
-    per_lookup = rows.groupBy("lookup_id").agg(
-        F.first(strip_ws("symbol")).alias("symbol"),
+    per_pair = rows.groupBy(strip_ws("symbol").alias("symbol"), "lookup_id").agg(
         F.count("*").alias("attempts"),
         F.count(F.when(F.col("error").isNotNull(), 1)).alias("failed"))
-    per_symbol = per_lookup.groupBy("symbol").agg(
+    per_symbol = per_pair.groupBy("symbol").agg(
         F.count("*").alias("lookups"), F.sum("attempts").alias("attempts"),
         F.sum("failed").alias("failed_attempts"))
     top = per_symbol.orderBy(F.col("lookups").desc()).limit(k).agg(F.min("lookups").alias("_cut"))
@@ -327,3 +326,80 @@ def replay_profiles(spark: SparkSession, base_dir: str, dates: DataFrame) -> Dat
     usable = att.filter(F.col("status") == "OK")
     rec = records.scrub_record(records.with_symbol(records.payload_record("payload"), F.col("symbol")))
     return usable.select("symbol", "lookup_id", rec.alias("record"), day_start_utc("file_date").alias("ingested_time"))
+
+
+# ---- reference SQL (DuckDB) for the jobs above; tables are views by name -------------
+
+_WS = "chr(32) || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)"
+_NUMERIC = "'[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?'"
+
+LOOKUP_OUTCOMES_SQL = f"""
+WITH f AS (SELECT DISTINCT ON (fetch_id) * FROM profile_fetches),
+g AS (SELECT lookup_id,
+             arg_max({{'e': error, 'p': payload, 's': symbol}}, attempt) AS l,
+             CAST(count(DISTINCT attempt) AS INTEGER) AS attempts,
+             arg_min(requested_at, attempt) AS first_requested_at
+      FROM f GROUP BY lookup_id),
+o AS (SELECT *, CASE WHEN json_valid(l.p) AND json_type(l.p::JSON) = 'OBJECT' THEN l.p END AS obj FROM g)
+SELECT lookup_id, trim(l.s, {_WS}) AS symbol, attempts, first_requested_at,
+       CASE WHEN l.e IS NOT NULL THEN 'ERROR'
+            WHEN obj IS NOT NULL AND len(json_keys(obj)) = 0 THEN 'NO_DATA'
+            WHEN json_extract_string(obj, '$.marketCap') IS NULL
+                 OR (regexp_full_match(json_extract_string(obj, '$.marketCap'), {_NUMERIC})
+                     AND TRY_CAST(json_extract_string(obj, '$.marketCap') AS DOUBLE) = 0) THEN 'FILTERED'
+            ELSE 'OK' END AS status
+FROM o
+"""
+
+TOP_LOOKED_UP_SQL = f"""
+WITH f AS (SELECT DISTINCT ON (fetch_id) * FROM profile_fetches),
+s AS (SELECT trim(symbol, {_WS}) AS symbol, count(DISTINCT lookup_id) AS lookups, count(*) AS attempts,
+             count(error) AS failed_attempts FROM f GROUP BY 1),
+r AS (SELECT symbol, CAST(rank() OVER (ORDER BY lookups DESC) AS INTEGER) AS rank, lookups, attempts,
+             failed_attempts FROM s)
+SELECT * FROM r WHERE rank <= 20
+"""
+
+FETCH_ERROR_RATES_SQL = f"""
+WITH f AS (SELECT DISTINCT ON (fetch_id) * FROM profile_fetches)
+SELECT CAST(make_timestamp(epoch_us(requested_at)) AS DATE) AS day,
+       CASE WHEN error IS NULL THEN 'OK' ELSE trim(split_part(error, ':', 1)) END AS kind,
+       count(*) AS attempts, count(DISTINCT trim(symbol, {_WS})) AS symbols
+FROM f GROUP BY 1, 2
+"""
+
+BACKOFF_AUDIT_SQL = """
+WITH f AS (SELECT DISTINCT ON (fetch_id) * FROM profile_fetches),
+o AS (SELECT lookup_id, attempt, requested_at, error,
+             row_number() OVER w AS pos, count(*) OVER (PARTITION BY lookup_id) AS n,
+             lead(requested_at) OVER w AS next_at
+      FROM f WINDOW w AS (PARTITION BY lookup_id ORDER BY attempt, requested_at, error IS NULL)),
+p AS (SELECT lookup_id,
+             max(n) > 3 AS too_many,
+             bool_or(attempt <> pos) AS gap,
+             bool_or(next_at IS NOT NULL
+                     AND epoch_us(next_at) - epoch_us(requested_at) < pow(2, attempt - 1) * 1000000) AS early,
+             bool_or(next_at IS NOT NULL AND pos < n AND error IS NULL) AS after_success
+      FROM o GROUP BY lookup_id)
+SELECT lookup_id, 'TOO_MANY' AS issue FROM p WHERE too_many
+UNION ALL SELECT lookup_id, 'GAP' FROM p WHERE gap
+UNION ALL SELECT lookup_id, 'EARLY' FROM p WHERE early
+UNION ALL SELECT lookup_id, 'AFTER_SUCCESS' FROM p WHERE after_success
+"""
+
+FIELD_UNION_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (fetch_id) fetch_id, payload FROM profile_fetches
+           WHERE payload IS NOT NULL AND json_valid(payload) AND json_type(payload::JSON) = 'OBJECT'),
+kv AS (SELECT payload, unnest(json_keys(payload)) AS field FROM r),
+v AS (SELECT field, json_extract(payload, '$."' || field || '"') AS j FROM kv),
+t AS (SELECT field, json_type(j) AS ty,
+             CASE WHEN json_type(j) = 'VARCHAR' THEN json_extract_string(j, '$') ELSE CAST(j AS VARCHAR) END AS txt
+      FROM v),
+c AS (SELECT field, ty <> 'NULL' AND txt NOT IN ('Infinity', '-Infinity', 'inf', '-inf') AS nn, txt FROM t)
+SELECT field, count(*) AS present, count(*) FILTER (WHERE nn) AS non_null,
+       count(*) FILTER (WHERE nn AND regexp_full_match(txt, {_NUMERIC})) AS numeric,
+       count(*) FILTER (WHERE nn) > 0
+         AND count(*) FILTER (WHERE nn AND regexp_full_match(txt, {_NUMERIC})) = count(*) FILTER (WHERE nn)
+         AS all_numeric
+FROM c GROUP BY field
+"""
