@@ -139,14 +139,14 @@ def stream_hourly_counts(spark: SparkSession, source: str, state_dir: str, max_f
     return parts
 
 
-HOURLY_SCHEMA = StructType.fromDDL("window_start timestamp, attempts bigint, errors bigint, late_rows bigint")
+HOURLY_DDL = "window_start timestamp, attempts bigint, errors bigint, late_rows bigint"
 
 
 def fetch_hourly_stream_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly on-time attempts, errors and late rows from the attempt stream."""
     state = new_run_dir(spark, "fetch_hourly_stream_counts")
     parts = stream_hourly_counts(spark, f"{base_dir.rstrip('/')}/profile_fetches.parquet", state)
-    return read_batches(spark, parts, HOURLY_SCHEMA).groupBy("window_start").agg(
+    return read_batches(spark, parts, StructType.fromDDL(HOURLY_DDL)).groupBy("window_start").agg(
         F.sum("attempts").alias("attempts"), F.sum("errors").alias("errors"), F.sum("late_rows").alias("late_rows"))
 
 
