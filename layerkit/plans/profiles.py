@@ -176,8 +176,16 @@ def lookups_before(spark: SparkSession, base_dir: str, cutoff) -> DataFrame:
     return f.groupBy(strip_ws("symbol").alias("symbol")).agg(F.max("lookup_id").alias("lookup_id"))
 
 
-def attach_profiles(symbols: DataFrame, chosen: DataFrame, outcomes: DataFrame, symbol_col: str = "symbol") -> DataFrame:
-    """Join each symbol row to its chosen lookup's outcome and payload record."""
+def attach_profiles(symbols: DataFrame, chosen: DataFrame, attempts: DataFrame, symbol_col: str = "symbol") -> DataFrame:
+    """Join each symbol row to its chosen lookup's outcome and payload record.
+
+    Attempts are first narrowed to the chosen lookups with a semi-join, so
+    the outcome aggregation only shuffles attempts that can be used; the
+    chosen set has one row per symbol and the planner may broadcast it once
+    its size is measured at run time.
+    """
+    wanted = attempts.join(chosen.select("lookup_id").distinct(), "lookup_id", "left_semi")
+    outcomes = records.lookup_outcomes(wanted)
     j = symbols.join(chosen, symbol_col, "left").join(
         outcomes.select("lookup_id", "status", "error", "payload"), "lookup_id", "left")
     return j.withColumn("record", records.payload_record("payload"))
@@ -207,8 +215,7 @@ def screened_profiles(spark: SparkSession, base_dir: str, file_date: dt.date, ba
         (F.col("exchange") == "NASDAQ") & (F.col("file_date") == F.lit(file_date)))
     survivors = cleaning.screen_listings(rows, ())
     chosen = lookups_before(spark, base_dir, _end_of_day(file_date))
-    outcomes = records.lookup_outcomes(fetches(spark, base_dir))
-    attached = attach_profiles(survivors, chosen, outcomes)
+    attached = attach_profiles(survivors, chosen, fetches(spark, base_dir))
     usable = attached.filter(F.col("status") == "OK")
     rec = records.scrub_record(records.with_symbol(F.col("record"), F.col("symbol")))
     return usable.select("symbol", "lookup_id", rec.alias("record"),
@@ -238,7 +245,7 @@ def screened_profiles_to_bronze(spark: SparkSession, base_dir: str, file_date: d
     rows = read_table(spark, base_dir, "screener_rows").filter(
         (F.col("exchange") == "NASDAQ") & (F.col("file_date") == F.lit(day)))
     attached = attach_profiles(cleaning.screen_listings(rows, ()), lookups_before(spark, base_dir, _end_of_day(day)),
-                               records.lookup_outcomes(fetches(spark, base_dir)))
+                               fetches(spark, base_dir))
     log_dropped(attached.filter(F.col("status") != "OK"), "nasdaq screened profiles")
     return spark.table(table).select(*PROFILE_COLUMNS)
 
@@ -259,8 +266,7 @@ def exchange_profiles(spark: SparkSession, base_dir: str, exchange: str, file_da
             .write.mode("overwrite").parquet(side_list)
     symbols = cleaning.clean_symbols(rows, drop)
     chosen = lookups_before(spark, base_dir, _end_of_day(file_date))
-    outcomes = records.lookup_outcomes(fetches(spark, base_dir))
-    attached = attach_profiles(symbols, chosen, outcomes)
+    attached = attach_profiles(symbols, chosen, fetches(spark, base_dir))
     usable = attached.filter(F.col("lookup_id").isNotNull() & F.col("error").isNull())
     return usable.select(F.lit(exchange).alias("exchange"), "symbol", "lookup_id",
                          records.with_symbol(F.col("record"), F.col("symbol")).alias("record"),
@@ -320,7 +326,8 @@ def replay_profiles(spark: SparkSession, base_dir: str, dates: DataFrame) -> Dat
         strip_ws("symbol").alias("symbol"), "requested_at", "lookup_id")
     chosen = ordered.asof_max(probes, first, "symbol", "_cut", "requested_at", "lookup_id", "lookup_id",
                               ordered.day_bucket)
-    outcomes = records.lookup_outcomes(fetches(spark, base_dir))
+    picked = chosen.select("lookup_id").distinct()
+    outcomes = records.lookup_outcomes(fetches(spark, base_dir).join(picked, "lookup_id", "left_semi"))
     att = survivors.join(chosen.drop("_cut"), ["file_date", "symbol"], "left") \
         .join(outcomes.select("lookup_id", "status", "payload"), "lookup_id", "left")
     usable = att.filter(F.col("status") == "OK")

@@ -51,13 +51,15 @@ def lookup_outcomes(fetches: DataFrame) -> DataFrame:
     NO_DATA for an empty object, FILTERED when ``marketCap`` is missing,
     JSON null or a number equal to zero, else OK. All aggregates ignore
     repeated copies of a fetch, so no separate de-duplication shuffle is
-    needed; the grouping key is the fine-grained ``lookup_id``, so a ticker
-    with many lookups does not concentrate in one task.
+    needed, and all of them merge map-side (the attempt set of a lookup
+    holds its few distinct attempt numbers), so the whole outcome costs one
+    shuffle on the fine-grained ``lookup_id``: a ticker with many lookups
+    does not concentrate in one task.
     """
     last = F.max_by(F.struct("error", "payload", "symbol"), "attempt")
     grouped = fetches.groupBy("lookup_id").agg(
         last.alias("_last"),
-        F.count_distinct("attempt").cast("int").alias("attempts"),
+        F.size(F.collect_set("attempt")).cast("int").alias("attempts"),
         F.min_by("requested_at", "attempt").alias("first_requested_at"),
     )
     record = payload_record(F.col("_last.payload"))
