@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from layerkit.functions.text import strip_ws
-from layerkit.plans.country import BRONZE_COLUMNS, parse_country_files
+from layerkit.plans.country import BRONZE_COLUMNS, BRONZE_DDL, parse_country_files
 from layerkit.plans.profiles import latest_ok_per_symbol
 from layerkit.sources import records
 from layerkit.streaming.common import batch_writer, file_stream, read_batches, run_available
@@ -44,13 +44,18 @@ def stream_country_files(spark: SparkSession, source: str, state_dir: str, max_f
     return bronze
 
 
+def read_country_bronze(spark: SparkSession, bronze: str) -> DataFrame:
+    """Read the streamed bronze folder; the schema types the batch-time partition."""
+    return spark.read.schema(StructType.fromDDL(BRONZE_DDL)).parquet(bronze).select(*BRONZE_COLUMNS)
+
+
 def country_files_stream_bronze(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the landed country files into bronze, then restart and read it back."""
     state = new_run_dir(spark, "country_files_stream_bronze")
     source = f"{base_dir.rstrip('/')}/country_files.parquet"
     bronze = stream_country_files(spark, source, state)
     stream_country_files(spark, source, state)
-    return spark.read.parquet(bronze).select(*BRONZE_COLUMNS)
+    return read_country_bronze(spark, bronze)
 
 
 # ---- lookup attempts -> current profile per symbol -------------------------------------
