@@ -69,6 +69,8 @@ def profile_wide_table(spark: SparkSession, base_dir: str) -> DataFrame:
     stats = records.field_statistics(fetches(spark, base_dir)).select("field", "all_numeric").collect()
     fields = sorted(((r.field, bool(r.all_numeric)) for r in stats), key=lambda t: t[0])
     fields = [(f, n) for f, n in fields if f not in ("lookup_id", "first_requested_at")]
+    if not any(f == "symbol" for f, _ in fields):
+        fields = sorted([*fields, ("symbol", False)])
     ok = ok_lookups(spark, base_dir)
     with_symbol = ok.withColumn("record", records.with_symbol(F.col("record"), F.col("symbol")))
     return records.wide_table(with_symbol, "record", fields, keep=["lookup_id", "first_requested_at"])
@@ -235,13 +237,27 @@ def load_profiles(profiles: DataFrame, lake: Lakehouse, name: str) -> str:
     return table
 
 
+def land_typed(profiles_batch: DataFrame, path: str) -> list[tuple[str, bool]]:
+    """Land a batch as a wide table: a column per payload field, numeric only
+    when every non-null value of that field in the batch parses as a number."""
+    fields = [(f, n) for f, n in records.typed_fields(profiles_batch, "record")
+              if f not in ("lookup_id", "ingested_time")]
+    wide = records.wide_table(profiles_batch, "record", fields, keep=["lookup_id", "ingested_time"])
+    (wide.withColumn("batch_date", batch_date("ingested_time"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_date").parquet(path))
+    return fields
+
+
 def screened_profiles_to_bronze(spark: SparkSession, base_dir: str, file_date: dt.date | None = None,
                                 batch_time: dt.datetime | None = None) -> DataFrame:
     """Screen one NASDAQ listing day, attach usable profiles, load bronze."""
     day = file_date or _latest_date(read_table(spark, base_dir, "screener_rows"), "NASDAQ")
     t = utc(batch_time) if batch_time else dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc)
     lake = Lakehouse(spark, new_run_dir(spark, "screened_profiles_to_bronze"), new_namespace("lk"))
-    table = load_profiles(screened_profiles(spark, base_dir, day, t), lake, "nasdaq_profiles")
+    batch = screened_profiles(spark, base_dir, day, t)
+    land_typed(batch, f"{lake.root}/landing/nasdaq_profiles_typed")
+    table = load_profiles(batch, lake, "nasdaq_profiles")
     rows = read_table(spark, base_dir, "screener_rows").filter(
         (F.col("exchange") == "NASDAQ") & (F.col("file_date") == F.lit(day)))
     attached = attach_profiles(cleaning.screen_listings(rows, ()), lookups_before(spark, base_dir, _end_of_day(day)),

@@ -90,7 +90,12 @@ def field_statistics(fetches: DataFrame) -> DataFrame:
     (map-side) per key, so its shuffle carries one row per key and task.
     """
     records = unique_fetches(fetches.filter(F.col("payload").isNotNull()).select("fetch_id", "payload"))
-    kv = records.select(F.explode(payload_record("payload")).alias("field", "value"))
+    return record_field_statistics(records.select(payload_record("payload").alias("record")), "record")
+
+
+def record_field_statistics(df: DataFrame, record: str) -> DataFrame:
+    """:func:`field_statistics` over a column of record maps."""
+    kv = df.select(F.explode(F.col(record)).alias("field", "value"))
     non_null = F.col("value").isNotNull() & ~F.col("value").isin(
         "Infinity", "-Infinity", "inf", "-inf", '"Infinity"', '"-Infinity"')
     numeric = non_null & is_numeric_text(F.col("value"))
@@ -102,6 +107,12 @@ def field_statistics(fetches: DataFrame) -> DataFrame:
     return stats.withColumn("all_numeric", (F.col("non_null") > 0) & (F.col("numeric") == F.col("non_null")))
 
 
+def typed_fields(df: DataFrame, record: str) -> list[tuple[str, bool]]:
+    """Sorted (field, all_numeric) pairs of a record column; only names reach the driver."""
+    rows = record_field_statistics(df, record).select("field", "all_numeric").collect()
+    return sorted(((r.field, bool(r.all_numeric)) for r in rows), key=lambda t: t[0])
+
+
 def wide_table(records: DataFrame, record: str, fields: list[tuple[str, bool]], keep=()) -> DataFrame:
     """One column per discovered field, infinities scrubbed, numbers typed.
 
