@@ -142,7 +142,8 @@ def replace_staged(df: DataFrame, table: str, path: str, staging_path: str,
     """Stage the full result, then replace the table with the staged copy.
 
     A table cannot be overwritten by a query that reads it; staging first
-    also means a failure mid-way never leaves a half-written table.
+    also means a failure mid-way never leaves a half-written table. The
+    staged copy is unpartitioned: only the final table needs the layout.
     """
     df.write.mode("overwrite").parquet(staging_path)
     staged = df.sparkSession.read.schema(df.schema).parquet(staging_path)

@@ -92,8 +92,10 @@ def top_looked_up_symbols(spark: SparkSession, base_dir: str, k: int = 20) -> Da
     per_symbol = per_pair.groupBy("symbol").agg(
         F.count("*").alias("lookups"), F.sum("attempts").alias("attempts"),
         F.sum("failed").alias("failed_attempts"))
-    top = per_symbol.orderBy(F.col("lookups").desc()).limit(k).agg(F.min("lookups").alias("_cut"))
-    ranked = per_symbol.join(F.broadcast(top), per_symbol["lookups"] >= top["_cut"])
+    # The k-th largest lookup count (one scalar) bounds the ranked set; ties
+    # at the cut are kept, so competition ranks are exact.
+    cut = per_symbol.orderBy(F.col("lookups").desc()).limit(k).agg(F.min("lookups")).first()[0]
+    ranked = per_symbol.filter(F.col("lookups") >= F.lit(cut if cut is not None else 0))
     w = Window.orderBy(F.col("lookups").desc())
     return ranked.select("symbol", F.rank().over(w).cast("int").alias("rank"), "lookups", "attempts",
                          "failed_attempts").filter(F.col("rank") <= k)
