@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from layerkit.functions.keys import padded_code, record_hash
 from layerkit.functions.times import batch_date, utc
 from layerkit.operators import cleaning, numbering, sinks
+from layerkit.operators.joins import broadcast_if_small
 from layerkit.operators.sinks import Lakehouse
 from layerkit.plans import defaults
 from layerkit.sources import csv_text
@@ -259,17 +260,18 @@ def country_batch_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     batches = bronze.select("ingested_time").distinct()
     # One row per batch: bounded by the number of loads, not by the data.
     order = Window.orderBy("ingested_time")
-    pairs = batches.select(F.col("ingested_time"), F.lag("ingested_time").over(order).alias("previous_ingested_time")) \
-        .filter(F.col("previous_ingested_time").isNotNull())
+    pairs = broadcast_if_small(
+        batches.select(F.col("ingested_time"), F.lag("ingested_time").over(order).alias("previous_ingested_time"))
+        .filter(F.col("previous_ingested_time").isNotNull()))
     state = bronze.select("iso2", "ingested_time",
                           F.to_json(F.struct("country", "country_common", "iso3", "iso_num")).alias("t")).distinct()
-    cur = state.join(F.broadcast(pairs), "ingested_time")
+    cur = state.join(pairs, "ingested_time")
     prev = state.select("iso2", F.col("ingested_time").alias("previous_ingested_time"), "t")
     present = cur.select("iso2", "ingested_time", "previous_ingested_time").distinct() \
         .join(prev.select("iso2", "previous_ingested_time").distinct(), ["iso2", "previous_ingested_time"], "left_semi")
     gained = cur.join(prev, ["iso2", "previous_ingested_time", "t"], "left_anti") \
         .select("iso2", "ingested_time", "previous_ingested_time")
-    prev_next = prev.join(F.broadcast(pairs), "previous_ingested_time")
+    prev_next = prev.join(pairs, "previous_ingested_time")
     lost = prev_next.join(state.select("iso2", "ingested_time", "t"), ["iso2", "ingested_time", "t"], "left_anti") \
         .select("iso2", "ingested_time", "previous_ingested_time")
     changed = gained.unionByName(lost).distinct()
