@@ -158,7 +158,10 @@ class WordTokenizer:
         return " ".join(map(self.labels.__getitem__, ids.tolist()))
 
 
-tokenizer_at = cache(WordTokenizer)
+@cache
+def tokenizer_at(path: str) -> WordTokenizer:
+    """The tokenizer stored at ``path``, loaded once per Python worker."""
+    return WordTokenizer(path)
 
 
 def with_tokens(docs: DataFrame, path: str, text_col: str = "text", name: str = "ids") -> DataFrame:
