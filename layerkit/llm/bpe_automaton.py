@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from layerkit.llm.text_hashing import blocks
+from layerkit.llm.vocabularies import vocabulary_file
 from layerkit.llm.word_cache import WordCache
 from layerkit.sources.tables import read_table
 
@@ -185,9 +186,9 @@ def with_decoded(docs: DataFrame, path: str, ids_col: str = "ids", name: str = "
     return docs.withColumn(name, F.pandas_udf(decode, "string").asNondeterministic()(F.col(ids_col)))
 
 
-def document_round_trips(spark: SparkSession, base_dir: str, tokenizer_dir: str) -> DataFrame:
+def document_round_trips(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document; return token counts and digests of ids and decoded text."""
-    path = f"{tokenizer_dir}/word_bpe_49k.json"
+    path = vocabulary_file("word_bpe_49k.json", tokenizer_dir)
     tokens = with_tokens(read_table(spark, base_dir, "documents").select("doc_id", "text"), path).select("doc_id", "ids")
     return with_decoded(tokens, path).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from layerkit.llm.text_hashing import blocks
+from layerkit.llm.vocabularies import vocabulary_file
 from layerkit.llm.word_cache import WordCache
 from layerkit.sources.tables import read_table
 
@@ -101,7 +102,7 @@ def with_token_count(docs: DataFrame, path: str, text_col: str = "text", name: s
     return docs.withColumn(name, F.pandas_udf(count, "long").asNondeterministic()(F.col(text_col)))
 
 
-def document_token_counts(spark: SparkSession, base_dir: str, tokenizer_dir: str) -> DataFrame:
+def document_token_counts(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Number of tokens of every document."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    return with_token_count(docs, f"{tokenizer_dir}/piece_bpe_32k.model").select("doc_id", "n_tokens")
+    return with_token_count(docs, vocabulary_file("piece_bpe_32k.model", tokenizer_dir)).select("doc_id", "n_tokens")

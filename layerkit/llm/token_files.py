@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from layerkit.llm.text_hashing import blocks
+from layerkit.llm.vocabularies import vocabulary_file
 from layerkit.llm.word_cache import WordCache
 from layerkit.sources.tables import read_table
 from layerkit.workspace import new_run_dir
@@ -134,8 +135,8 @@ def ids_crc32(ids_col: str) -> Column:
     return F.pandas_udf(_crc32, "long")(F.col(ids_col))
 
 
-def stored_document_tokens(spark: SparkSession, base_dir: str, tokenizer_dir: str) -> DataFrame:
+def stored_document_tokens(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the token files of all documents, read them back and return place, size and checksum of each."""
     path = new_run_dir(spark, "token-files")
-    write_token_files(read_table(spark, base_dir, "documents"), f"{tokenizer_dir}/byte_bpe_50k.json", path)
+    write_token_files(read_table(spark, base_dir, "documents"), vocabulary_file("byte_bpe_50k.json", tokenizer_dir), path)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", ids_crc32("ids").alias("ids_crc32"))
