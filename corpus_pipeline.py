@@ -41,7 +41,8 @@ def without_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> Data
 
 def token_ids(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Encode the texts; the tokenizer's folder is named by ``TOKENIZER_DIR``."""
-    return with_tokens(docs, vocabulary_file("word_bpe_49k.json")).select("doc_id", "lang", "source", "ids")
+    texts = docs.select("doc_id", "lang", "source", "text")
+    return with_tokens(texts, vocabulary_file("word_bpe_49k.json"), keep_text=False)
 
 
 STAGES = [

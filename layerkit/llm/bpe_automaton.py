@@ -21,14 +21,15 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from layerkit.llm.text_hashing import blocks
 from layerkit.llm.vocabularies import vocabulary_file
-from layerkit.llm.word_cache import WordCache
+from layerkit.llm.word_cache import WordCache, join_lists, split_words, with_column_by_blocks
 from layerkit.sources.tables import read_table
 
 LARGEST_ARC_TABLE = 1_000_000
@@ -121,7 +122,8 @@ class WordTokenizer:
         self.automaton = MergeAutomaton(model["vocab"], merges, model["end_of_word_suffix"] or "")
         self.special = {t["content"]: t["id"] for t in stored["added_tokens"]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
-        self.labels = {i: t for t, i in (model["vocab"] | self.special).items()}
+        names = {i: t for t, i in (model["vocab"] | self.special).items()}
+        self.labels = pa.array([names.get(i) for i in range(max(names) + 1)])
         self.words = WordCache(self._encode_words)
         self.pieces = WordCache(lambda pieces: map(self.automaton.encode, pieces))
 
@@ -137,26 +139,21 @@ class WordTokenizer:
         split = [[p for part in self.special_pattern.split(word) if part
                   for p in ([part] if part in special else self._split(part))] if "<" in word else self._split(word)
                  for word in words]
-        found = iter(self.pieces.look_up([p for pieces in split for p in pieces if p not in special]))
+        distinct = list({p for pieces in split for p in pieces if p not in special})
+        found = dict(zip(distinct, self.pieces.look_up(distinct)))
         for pieces in split:
-            tokens = [t for p in pieces for t in ([special[p]] if p in special else next(found))]
+            tokens = [t for p in pieces for t in ([special[p]] if p in special else found[p])]
             yield np.array(tokens, dtype=np.int32).tobytes()
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+    def encode(self, texts: pa.Array) -> pa.ListArray:
         """Token ids of each text; none for a null or empty text."""
-        out = []
-        for start, end in blocks(texts, 1 << 22):
-            split = [(t or "").replace("\n", " ").split(" ") for t in texts[start:end]]
-            found = self.words.look_up([w for words in split for w in words])
-            at = 0
-            for words in split:
-                out.append(np.frombuffer(b"".join(found[at : at + len(words)]), dtype=np.int32))
-                at += len(words)
-        return out
+        words, numbers, offsets = split_words(pc.replace_substring(texts, "\n", " "))
+        return join_lists(self.words.look_up(words), numbers, offsets)
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The labels of all tokens, special ones included, joined by spaces."""
-        return " ".join(map(self.labels.__getitem__, ids.tolist()))
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The labels of all tokens of each list, special ones included, joined by spaces; null for null."""
+        return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, self.labels.take(lists.values), mask=lists.is_null()
+                                                       if lists.null_count else None), " ")
 
 
 @cache
@@ -165,31 +162,25 @@ def tokenizer_at(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def with_tokens(docs: DataFrame, path: str, text_col: str = "text", name: str = "ids") -> DataFrame:
+def with_tokens(docs: DataFrame, path: str, text_col: str = "text", name: str = "ids",
+                keep_text: bool = True) -> DataFrame:
     """Add the token ids of each text, an empty list for a null text.
 
     ``path`` names the tokenizer's JSON file on every executor.
     """
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield pd.Series(tokenizer_at(path).encode(batch.tolist()), dtype=object)
-
-    return docs.withColumn(name, F.pandas_udf(encode, "array<int>").asNondeterministic()(F.col(text_col)))
+    return with_column_by_blocks(docs, text_col, name, T.ArrayType(T.IntegerType()),
+                                 lambda texts: tokenizer_at(path).encode(texts), keep_text)
 
 
 def with_decoded(docs: DataFrame, path: str, ids_col: str = "ids", name: str = "decoded") -> DataFrame:
     """Add the decoded text of a column of token ids, null for null."""
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield pd.Series([None if ids is None else tokenizer_at(path).decode(ids) for ids in batch], dtype=object)
-
-    return docs.withColumn(name, F.pandas_udf(decode, "string").asNondeterministic()(F.col(ids_col)))
+    return with_column_by_blocks(docs, ids_col, name, T.StringType(), lambda ids: tokenizer_at(path).decode(ids))
 
 
 def document_round_trips(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document; return token counts and digests of ids and decoded text."""
     path = vocabulary_file("word_bpe_49k.json", tokenizer_dir)
-    tokens = with_tokens(read_table(spark, base_dir, "documents").select("doc_id", "text"), path).select("doc_id", "ids")
+    tokens = with_tokens(read_table(spark, base_dir, "documents").select("doc_id", "text"), path, keep_text=False)
     return with_decoded(tokens, path).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

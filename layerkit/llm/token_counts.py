@@ -13,18 +13,18 @@ a piece costs ten more than the worst piece and becomes its UTF-8 bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import cache
 
 import ahocorasick
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
-from layerkit.llm.text_hashing import blocks
 from layerkit.llm.vocabularies import vocabulary_file
-from layerkit.llm.word_cache import WordCache
+from layerkit.llm.word_cache import WordCache, split_words, with_column_by_blocks
 from layerkit.sources.tables import read_table
 
 SPACE = "▁"
@@ -63,23 +63,13 @@ class PieceCounter:
             counts.append(count)
         return counts[-1]
 
-    def count(self, texts: list[str | None]) -> list[int]:
+    def count(self, texts: pa.Array) -> pa.Array:
         """Pieces of each text; none for a null or empty text."""
-        out = []
-        for start, end in blocks(texts, 1 << 22):
-            split = [self._words(t) if t else [] for t in texts[start:end]]
-            found = self.words.look_up([w for words in split for w in words])
-            at = 0
-            for words in split:
-                out.append(sum(found[at : at + len(words)]))
-                at += len(words)
-        return out
-
-    @staticmethod
-    def _words(text: str) -> list[str]:
-        """Words marked with the space before them; the first word is marked in any case."""
-        text = text.replace(SPACE, " ")
-        return (SPACE + text.removeprefix(" ").replace(" ", " " + SPACE)).split(" ")
+        texts = pc.replace_substring(texts.fill_null(""), SPACE, " ")
+        words, numbers, offsets = split_words(pc.replace_substring_regex(texts, "^ ", ""))
+        counts = np.array(self.words.look_up([SPACE + w for w in words]), dtype=np.int64)
+        ends = np.concatenate(([0], np.cumsum(counts[numbers])))
+        return pc.if_else(pc.equal(texts, ""), 0, pa.array(np.diff(ends[offsets])))
 
 
 @cache
@@ -90,19 +80,17 @@ def counter_at(path: str) -> PieceCounter:
                          if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))})
 
 
-def with_token_count(docs: DataFrame, path: str, text_col: str = "text", name: str = "n_tokens") -> DataFrame:
+def with_token_count(docs: DataFrame, path: str, text_col: str = "text", name: str = "n_tokens",
+                     keep_text: bool = True) -> DataFrame:
     """Add the number of tokens of each text, 0 for null and empty texts.
 
     ``path`` names the vocabulary file on every executor.
     """
-    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield pd.Series(counter_at(path).count(batch.tolist()))
-
-    return docs.withColumn(name, F.pandas_udf(count, "long").asNondeterministic()(F.col(text_col)))
+    return with_column_by_blocks(docs, text_col, name, T.LongType(), lambda texts: counter_at(path).count(texts),
+                                 keep_text)
 
 
 def document_token_counts(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Number of tokens of every document."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    return with_token_count(docs, vocabulary_file("piece_bpe_32k.model", tokenizer_dir)).select("doc_id", "n_tokens")
+    return with_token_count(docs, vocabulary_file("piece_bpe_32k.model", tokenizer_dir), keep_text=False)

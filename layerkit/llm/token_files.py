@@ -13,20 +13,21 @@ follows from one total per file.
 
 from __future__ import annotations
 
-import re
+import os
 import zlib
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from layerkit.llm.text_hashing import blocks
 from layerkit.llm.vocabularies import vocabulary_file
-from layerkit.llm.word_cache import WordCache
+from layerkit.llm.word_cache import WordCache, join_lists, row_blocks, split_words, with_column_by_blocks
 from layerkit.sources.tables import read_table
 from layerkit.workspace import new_run_dir
 
@@ -42,7 +43,7 @@ LAYOUT = {
     "parquet.enable.dictionary#n_tokens": "false",
 }
 # A space followed by white space or the end: there a split at each space could part what the tokenizer joins.
-_RUN_OF_SPACES = re.compile(r" (?:\s|\Z)")
+_RUN_OF_SPACES = (r" ([\s\v\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]|$)")
 
 
 class SpacedTokenizer:
@@ -53,28 +54,44 @@ class SpacedTokenizer:
     """
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.words = WordCache(self._encode)
-
-    def _encode(self, texts: list[str]) -> Iterator[bytes]:
-        for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield np.array(found.ids, dtype=np.int32).tobytes()
-
-    def encode(self, texts: list[str | None], end_id: int | None = None) -> list[np.ndarray]:
-        """Token ids of each text, followed by ``end_id`` if given."""
-        end = b"" if end_id is None else np.int32(end_id).tobytes()
-        out = []
-        for a, b in blocks(texts, 1 << 22):
-            split = [[t] if not t or _RUN_OF_SPACES.search(t) else t.replace(" ", "\0 ").split("\0") if "\0" not in t else [t]
-                     for t in (t or "" for t in texts[a:b])]
-            found = self.words.look_up([w for words in split for w in words])
-            at = 0
-            for words in split:
-                out.append(np.frombuffer(b"".join(found[at : at + len(words)]) + end, dtype=np.int32))
-                at += len(words)
-        return out
+        names = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.n_bytes = np.zeros(max(names.values()) + 1, dtype=np.int64)
+        for name, i in names.items():
+            self.n_bytes[i] = len(name)
+        self.words = WordCache(self._encode_words)
+
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """Encode words that each follow a space as one text and cut the ids at the words' ends."""
+        ids = np.array(self._encode([" " + " ".join(words)])[0] if words else [], dtype=np.int32)
+        ends = np.cumsum([len(w.encode()) + 1 for w in words])
+        cuts = np.searchsorted(np.cumsum(self.n_bytes[ids]), ends, "left") + 1
+        data, start = ids.tobytes(), 0
+        for cut in (4 * cuts).tolist():
+            yield data[start:cut]
+            start = cut
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
+        """Token ids of each text, followed by ``end_id``."""
+        texts = texts.fill_null("")
+        whole = pc.match_substring_regex(texts, _RUN_OF_SPACES)
+        words, numbers, offsets = split_words(pc.if_else(whole, "", texts))
+        starts = pc.if_else(whole, texts, pa.array(words, texts.type).take(pa.array(numbers[offsets[:-1]]))).to_pylist()
+        numbers = numbers.astype(np.int64)
+        numbers[offsets[:-1]] = len(words) + np.arange(len(texts))
+        after_space = np.bincount(numbers, minlength=len(words))[: len(words)] > 0
+        lists = [b""] * len(words) + [np.array(ids, dtype=np.int32).tobytes() for ids in self._encode(starts)]
+        places = np.flatnonzero(after_space).tolist()
+        for place, ids in zip(places, self.words.look_up([words[i] for i in places])):
+            lists[place] = ids
+        numbers = np.insert(numbers, offsets[1:], len(lists))
+        return join_lists([*lists, np.int32(end_id).tobytes()], numbers, offsets + np.arange(len(offsets)))
 
 
 @cache
@@ -91,20 +108,21 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, out_path: str, id_co
     Null ids come first; rows with equal ids stay next to each other.
     Columns: ``doc_id``, ``file_number``, ``file_offset``, ``n_tokens``, ``ids``.
     """
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = 0
-        for batch in batches:
-            ids = tokenizer_at(tokenizer_path).encode(batch["text"].tolist(), end_id)
-            sizes = np.array([len(i) for i in ids], dtype=np.int64)
-            before = total + np.cumsum(sizes) - sizes
-            total += int(sizes.sum())
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "file_offset": before, "n_tokens": sizes,
-                                "ids": pd.Series(ids, dtype=object)})
-
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    tokens = ordered.mapInPandas(encode, f"doc_id {id_type}, file_offset long, n_tokens long, ids array<int>")
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            for start, end in row_blocks(batch.column(1)):
+                ids = tokenizer_at(tokenizer_path).encode(batch.column(1).slice(start, end - start), end_id)
+                ends = ids.offsets.to_numpy().astype(np.int64)
+                columns = [batch.column(0).slice(start, end - start), pa.array(total + ends[:-1]), pa.array(np.diff(ends)), ids]
+                total += int(ends[-1])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "file_offset", "n_tokens", "ids"])
+
+    tokens = ordered.mapInArrow(encode, f"doc_id {id_type}, file_offset long, n_tokens long, ids array<int>")
     numbered = tokens.select("doc_id", F.spark_partition_id().alias("file_number"), "file_offset", "n_tokens", "ids")
     numbered.write.options(**LAYOUT).parquet(out_path)
 
@@ -126,17 +144,18 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         "doc_id", (F.col("file_start") + F.col("file_offset")).alias("start"), "n_tokens", "ids")
 
 
-def _crc32(lists: pd.Series) -> pd.Series:
-    return pd.Series([zlib.crc32(np.ascontiguousarray(ids, dtype="<u4").tobytes()) for ids in lists], dtype="int64")
-
+def with_ids_crc32(files: DataFrame, name: str = "ids_crc32") -> DataFrame:
+    """Add the unsigned CRC-32 of each row's ids as little-endian unsigned 32-bit integers."""
+    def checksums(lists: pa.ListArray) -> pa.Array:
+        data = memoryview(lists.values.to_numpy().astype("<u4").tobytes())
+        ends = (4 * lists.offsets.to_numpy()).tolist()
+        return pa.array([zlib.crc32(data[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.int64())
 
-def ids_crc32(ids_col: str) -> Column:
-    """Unsigned CRC-32 of each list of ids as little-endian unsigned 32-bit integers."""
-    return F.pandas_udf(_crc32, "long")(F.col(ids_col))
+    return with_column_by_blocks(files, "ids", name, T.LongType(), checksums, keep_source=False)
 
 
 def stored_document_tokens(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the token files of all documents, read them back and return place, size and checksum of each."""
     path = new_run_dir(spark, "token-files")
     write_token_files(read_table(spark, base_dir, "documents"), vocabulary_file("byte_bpe_50k.json", tokenizer_dir), path)
-    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", ids_crc32("ids").alias("ids_crc32"))
+    return with_ids_crc32(read_token_files(spark, path))
