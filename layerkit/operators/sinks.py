@@ -18,7 +18,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql.types import StructType
+
 from layerkit.operators.cleaning import require_columns
+from layerkit.sources.tables import path_exists
 
 
 class Lakehouse:
@@ -60,7 +63,8 @@ def land_parquet(df: DataFrame, path: str) -> str:
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 CSV_WRITE_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
                      "emptyValue": '""', "encoding": "UTF-8", "lineSep": "\n",
-                     "timestampFormat": CSV_TIMESTAMP_FORMAT}
+                     "timestampFormat": CSV_TIMESTAMP_FORMAT,
+                     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 CSV_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
                     "encoding": "UTF-8", "mode": "FAILFAST", "timestampFormat": CSV_TIMESTAMP_FORMAT}
 
@@ -101,19 +105,29 @@ def overwrite_partitions(df: DataFrame, table: str, path: str, partition_col: st
 
     The required columns are checked before anything is written. The write
     goes to the table's path with dynamic partition overwrite, then the
-    catalog learns the partitions and drops cached file listings.
+    catalog learns the partitions and drops cached file listings. A folder
+    that an earlier session filled is registered again and kept. A column that
+    is new in ``df`` joins the table; older partitions read as null there.
     """
     if required is not None:
         require_columns(df, list(required))
     spark = df.sparkSession
-    if not spark.catalog.tableExists(table):
+    registered = spark.catalog.tableExists(table)
+    if not registered and not path_exists(spark, path):
         create_table_as(df, table, path, partition_col)
         return
-    cols = spark.table(table).columns
-    require_columns(df, cols)
-    (df.select(*cols).write.format("parquet").mode("overwrite")
+    known = (spark.table(table) if registered else spark.read.option("mergeSchema", "true").parquet(path)).schema
+    require_columns(df, known.names)
+    added = [f for f in df.schema if f.name not in known.names]
+    schema = StructType([*(f for f in known if f.name != partition_col), *added, df.schema[partition_col]])
+    (df.select(*schema.names).hint("rebalance", partition_col).write.format("parquet").mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_col).parquet(path))
+    if added or not registered:
+        # The table is external: only its catalog entry is replaced, the files stay.
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY (`{partition_col}`) LOCATION '{path}'")
     spark.catalog.recoverPartitions(table)
     spark.catalog.refreshTable(table)
 

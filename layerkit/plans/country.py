@@ -364,6 +364,8 @@ def load_landing(spark: SparkSession, objects: list[str], landing_root: str, tab
     """
     if not objects:
         return
+    for one in objects:
+        cleaning.require_columns(spark.read.parquet(one), spark.table(table).columns)
     landed = spark.read.option("basePath", landing_root).parquet(*objects).drop("batch")
     cleaning.require_columns(landed, spark.table(table).columns)
     sinks.overwrite_partitions(landed, table, path, "ingested_time", required=spark.table(table).columns)

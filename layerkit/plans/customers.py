@@ -43,8 +43,7 @@ def soft_delete_missing(spark: SparkSession, base_dir: str, snapshot_date: dt.da
 
 def stage_scd2_source(spark: SparkSession, base_dir: str, snapshot_date: dt.date | None = None) -> DataFrame:
     """The merge input: keyed source rows plus changed rows with a NULL key."""
-    src = snapshot(spark, base_dir, snapshot_date).filter(F.col("customer_id").isNotNull())
-    return history.stage_merge_source(src, dimension(spark, base_dir))
+    return history.stage_merge_source(snapshot(spark, base_dir, snapshot_date), dimension(spark, base_dir))
 
 
 def merge_snapshot(dim: DataFrame, snap: DataFrame) -> DataFrame:
@@ -170,7 +169,7 @@ FROM dim_customer d LEFT JOIN keys k ON k.customer_id = d.customer_id
 """
 
 STAGED_MERGE_SOURCE_SQL = f"""
-WITH {_LATEST_SNAPSHOT}, src AS (SELECT * FROM snap WHERE customer_id IS NOT NULL)
+WITH {_LATEST_SNAPSHOT}, src AS (SELECT * FROM snap)
 SELECT customer_id AS join_key, customer_id, email, first_name, datetime_updated FROM src
 UNION ALL
 SELECT NULL::BIGINT, s.customer_id, s.email, s.first_name, s.datetime_updated

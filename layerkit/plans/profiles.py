@@ -20,7 +20,7 @@ from layerkit.functions.times import MICROS_PER_DAY, batch_date, day_start_utc,
 from layerkit.operators import cleaning, ordered, sinks
 from layerkit.operators.sinks import Lakehouse
 from layerkit.sources import records
-from layerkit.sources.tables import read_table
+from layerkit.sources.tables import path_exists, read_table
 from layerkit.workspace import new_namespace, new_run_dir
 
 log = logging.getLogger(__name__)
@@ -303,28 +303,31 @@ def exchange_profiles_to_bronze(spark: SparkSession, base_dir: str, exchange: st
     return spark.table(table).select("exchange", "symbol", "lookup_id", "record", "ingested_time")
 
 
+# Listing dates that one pass of the replay finishes and records.
+REPLAY_DATES = 20
+
+
 def profile_fetch_replay(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Re-derive bronze NASDAQ profiles for every listing date, resumably.
 
     Finished dates are recorded in a small ledger table next to bronze; a
-    restart skips them, and a rerun of a date replaces its partition. All
-    dates are computed in one distributed pass per resume rather than one
-    job per date: the per-date cut-offs become a join on (symbol, date).
+    restart skips them, and a rerun of a date replaces its partition. Dates
+    are computed ``REPLAY_DATES`` at a time, each set in one distributed pass:
+    the per-date cut-offs become a join on (symbol, date).
     """
     root = state_dir or new_run_dir(spark, "profile_fetch_replay")
     lake = Lakehouse(spark, root, new_namespace("lk"))
     ledger = f"{root}/ledger/finished_dates"
     rows = read_table(spark, base_dir, "screener_rows")
-    dates = rows.select("file_date").distinct()
-    try:
-        done = spark.read.parquet(ledger)
-        todo = dates.join(done, "file_date", "left_anti")
-    except Exception:  # no ledger yet: nothing finished
-        todo = dates
-    prof = replay_profiles(spark, base_dir, todo)
-    table = lake.table("bronze", "nasdaq_profiles")
-    sinks.overwrite_partitions(prof, table, lake.path("bronze", "nasdaq_profiles"), "ingested_time")
-    todo.write.mode("append").parquet(ledger)
+    todo = rows.select("file_date").distinct()
+    if path_exists(spark, ledger):
+        todo = todo.join(spark.read.parquet(ledger), "file_date", "left_anti")
+    days = sorted(r.file_date for r in todo.collect())
+    table, path = lake.table("bronze", "nasdaq_profiles"), lake.path("bronze", "nasdaq_profiles")
+    for at in range(0, max(len(days), 1), REPLAY_DATES):
+        part = spark.createDataFrame([(d,) for d in days[at : at + REPLAY_DATES]], "file_date date")
+        sinks.overwrite_partitions(replay_profiles(spark, base_dir, part), table, path, "ingested_time")
+        part.write.mode("append").parquet(ledger)
     return spark.table(table).select(*PROFILE_COLUMNS)
 
 

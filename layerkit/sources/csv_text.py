@@ -17,20 +17,22 @@ from pyspark.sql import functions as F
 # Columns of a landed country file, in header order.
 COUNTRY_COLUMNS = ["country", "country_common", "iso2", "iso3", "iso_num"]
 
-# Widest header the parser maps by name; later cells are ignored.
-MAX_CELLS = 32
-
 # Quoted fields may hold commas; "" stands for a quote; backslash is an
 # ordinary character.
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
-_CELL_SCHEMA = ", ".join(f"c{i} string" for i in range(MAX_CELLS))
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
-def _cells(line: Column) -> Column:
-    parsed = F.from_csv(line, _CELL_SCHEMA, CSV_OPTIONS)
-    return F.array(*[parsed[f"c{i}"] for i in range(MAX_CELLS)])
+def _cells(line: Column, width: int) -> Column:
+    parsed = F.from_csv(line, ", ".join(f"c{i} string" for i in range(width)), CSV_OPTIONS)
+    return F.array(*[parsed[f"c{i}"] for i in range(width)])
+
+
+def _widest_header(files: DataFrame, text: Column, line_break: str) -> int:
+    """Commas in the longest header, plus one: no header has more cells."""
+    first_line = F.substring_index(text, line_break, 1)
+    return files.agg(F.max(F.size(F.split(first_line, ",")))).first()[0] or 1
 
 
 def csv_rows(
@@ -49,16 +51,17 @@ def csv_rows(
     ``_header`` lists each file's header names for validation.
     """
     text = F.decode(F.col(content), encoding)
+    width = _widest_header(files, text, line_break)
     with_header = files.select(
         *keep,
         F.split(text, re.escape(line_break)).alias("_lines"),
     ).select(
         *keep,
-        _cells(F.element_at("_lines", 1)).alias("_header"),
+        _cells(F.element_at("_lines", 1), width).alias("_header"),
         F.posexplode(F.slice("_lines", 2, 1 << 30)).alias("_line_no", "_line"),
     )
     data = with_header.filter(F.col("_line") != "")
-    cells = _cells(F.col("_line"))
+    cells = _cells(F.col("_line"), width)
     out = [F.col(k) for k in keep]
     for name in columns:
         pos = F.array_position(F.col("_header"), F.lit(name)).cast("int")
@@ -71,7 +74,7 @@ def missing_header_columns(files: DataFrame, columns: Sequence[str], content: st
     """Files whose header lacks a required column, with the missing names."""
     text = F.decode(F.col(content), encoding)
     first_line = F.substring_index(text, line_break, 1)
-    header = _cells(first_line)
+    header = _cells(first_line, _widest_header(files, text, line_break))
     missing = F.filter(F.array(*[F.lit(c) for c in columns]), lambda c: ~F.array_contains(header, c))
     return files.select("*", missing.alias("missing_columns")).filter(F.size("missing_columns") > 0)
 

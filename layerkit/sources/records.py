@@ -18,9 +18,18 @@ RECORD_TYPE = "map<string,string>"
 
 
 def payload_record(payload: Column | str) -> Column:
-    """The payload as a key -> text map; NULL when it is not a JSON object."""
+    """The payload as a key -> text map; NULL when it is not a JSON object.
+
+    The JSON reader rewrites plain decimals such as ``-0.0004``; the variant
+    parser keeps them, so numbers are taken from there where it can parse.
+    """
     c = F.col(payload) if isinstance(payload, str) else payload
-    return F.from_json(c, RECORD_TYPE)
+    record = F.from_json(c, RECORD_TYPE)
+    written = F.try_parse_json(c).try_cast(RECORD_TYPE)
+    return F.when(written.isNull(), record).otherwise(F.map_from_entries(F.transform(
+        F.map_entries(record), lambda e: F.struct(e["key"].alias("key"), F.when(
+            is_numeric_text(e["value"]), F.coalesce(F.try_element_at(written, e["key"]), e["value"]))
+            .otherwise(e["value"]).alias("value")))))
 
 
 def scrub_record(record: Column) -> Column:

@@ -15,6 +15,7 @@ from layerkit.functions.text import strip_ws
 from layerkit.plans.country import BRONZE_COLUMNS, BRONZE_DDL, parse_country_files
 from layerkit.plans.profiles import latest_ok_per_symbol
 from layerkit.sources import records
+from layerkit.sources.tables import path_exists
 from layerkit.streaming.common import batch_writer, file_stream, read_batches, run_available
 from layerkit.workspace import new_run_dir
 
@@ -87,12 +88,11 @@ def stream_profile_upserts(spark: SparkSession, source: str, state_dir: str, max
             "lookup_id", "symbol", "first_requested_at", records.payload_record("payload").alias("record"))
         fresh = latest_ok_per_symbol(out).withColumn("bucket", F.pmod(F.hash("symbol"), F.lit(PROFILE_BUCKETS)))
         buckets = touched.select(F.pmod(F.hash("symbol"), F.lit(PROFILE_BUCKETS)).alias("bucket")).distinct()
-        try:
+        merged = fresh
+        if path_exists(spark, table):
             old = spark.read.parquet(table).join(buckets, "bucket", "left_semi") \
                 .join(touched, "symbol", "left_anti")
             merged = old.select(*fresh.columns).unionByName(fresh)
-        except Exception:  # first batch: no table yet
-            merged = fresh
         stage = f"{staging}/batch={batch_id}"
         merged.write.mode("overwrite").partitionBy("bucket").parquet(stage)
         (spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -112,47 +112,47 @@ def profile_stream_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- hourly attempt counts with a lateness allowance ------------------------------------
 
-LATE_ALLOWANCE = "24 hours"
-
-
 def stream_hourly_counts(spark: SparkSession, source: str, state_dir: str, max_files: int | None = None) -> str:
     """Count attempts per UTC hour of request time from the attempt stream.
 
-    Copies of a fetch are dropped by ``dropDuplicatesWithinWatermark``, whose
-    state is bounded by a 24-hour watermark on arrival time. A row is on
-    time when it arrives at most 24 hours after its hour closes; late rows
-    are counted apart. Each micro-batch writes partial counts under its
-    batch id, so the final sums do not depend on batching or restarts.
+    A row is on time when it arrives at most 24 hours after its hour closes,
+    by its own two times; late rows are counted apart. Each micro-batch writes
+    its distinct attempts, in four narrow columns, under its batch id. Copies
+    are dropped when the hours are added up, so the result does not depend on
+    the order of files, on batching or on restarts.
     """
     parts = f"{state_dir}/partial_counts"
     schema = _schema(spark, source)
-    stream = file_stream(spark, source, schema, max_files) \
-        .withWatermark("received_at", LATE_ALLOWANCE).dropDuplicatesWithinWatermark(["fetch_id"])
+    stream = file_stream(spark, source, schema, max_files)
     write = batch_writer(parts)
 
     def count(batch: DataFrame, batch_id: int) -> None:
         start = F.timestamp_micros(F.floor(F.unix_micros("requested_at") / MICROS_PER_HOUR) * MICROS_PER_HOUR)
         end_plus = F.unix_micros(start) + MICROS_PER_HOUR + 24 * MICROS_PER_HOUR
         late = F.unix_micros("received_at") > end_plus
-        write(batch.select(start.alias("window_start"), late.alias("late"), "error")
-              .groupBy("window_start").agg(
-                  F.count(F.when(~F.col("late"), 1)).alias("attempts"),
-                  F.count(F.when(~F.col("late") & F.col("error").isNotNull(), 1)).alias("errors"),
-                  F.count(F.when(F.col("late"), 1)).alias("late_rows")), batch_id)
+        write(batch.select("fetch_id", start.alias("window_start"), late.alias("late"),
+                           F.col("error").isNotNull().alias("failed")).distinct(), batch_id)
 
     run_available(stream, f"{state_dir}/checkpoints/hourly", count)
     return parts
 
 
-HOURLY_DDL = "window_start timestamp, attempts bigint, errors bigint, late_rows bigint"
+HOURLY_DDL = "fetch_id bigint, window_start timestamp, late boolean, failed boolean"
+
+
+def hourly_counts(attempts: DataFrame) -> DataFrame:
+    """Count distinct attempts per hour: on time, failed among these, and late."""
+    return attempts.dropDuplicates(["fetch_id", "window_start"]).groupBy("window_start").agg(
+        F.count(F.when(~F.col("late"), 1)).alias("attempts"),
+        F.count(F.when(~F.col("late") & F.col("failed"), 1)).alias("errors"),
+        F.count(F.when(F.col("late"), 1)).alias("late_rows"))
 
 
 def fetch_hourly_stream_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly on-time attempts, errors and late rows from the attempt stream."""
     state = new_run_dir(spark, "fetch_hourly_stream_counts")
     parts = stream_hourly_counts(spark, f"{base_dir.rstrip('/')}/profile_fetches.parquet", state)
-    return read_batches(spark, parts, StructType.fromDDL(HOURLY_DDL)).groupBy("window_start").agg(
-        F.sum("attempts").alias("attempts"), F.sum("errors").alias("errors"), F.sum("late_rows").alias("late_rows"))
+    return hourly_counts(read_batches(spark, parts, StructType.fromDDL(HOURLY_DDL)))
 
 
 # ---- listing rows -> distinct symbols per exchange and date ------------------------------

@@ -62,8 +62,7 @@ def test_hourly_counts_do_not_depend_on_batching(spark, sf001):
     parts = jobs.stream_hourly_counts(spark, src, f"{root}/state", max_files=1)
     from pyspark.sql.types import StructType
 
-    got = jobs.read_batches(spark, parts, StructType.fromDDL(jobs.HOURLY_DDL)).groupBy("window_start").agg(
-        F.sum("attempts"), F.sum("errors"), F.sum("late_rows"))
+    got = jobs.hourly_counts(jobs.read_batches(spark, parts, StructType.fromDDL(jobs.HOURLY_DDL)))
     once = jobs.fetch_hourly_stream_counts(spark, sf001)
     assert _as_counter(got) == _as_counter(once)
     total = once.agg(F.sum(F.col("attempts") + F.col("late_rows"))).first()[0]
