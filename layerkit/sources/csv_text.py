@@ -2,7 +2,7 @@
 
 A landing table keeps each file as ``content`` bytes. Parsing stays a set of
 column expressions: decode the bytes, split the lines, ``posexplode`` them and
-parse each line with ``from_csv``. Every file is handled inside one task and
+take each line apart with a regular expression. Every file is handled inside one task and
 files spread over all executors, so nothing passes through the driver.
 """
 
@@ -17,22 +17,18 @@ from pyspark.sql import functions as F
 # Columns of a landed country file, in header order.
 COUNTRY_COLUMNS = ["country", "country_common", "iso2", "iso3", "iso_num"]
 
-# Quoted fields may hold commas; "" stands for a quote; backslash is an
-# ordinary character.
-CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-
+# A cell after its comma. Quoted cells may hold commas; "" stands for a quote; backslash is an ordinary character.
+_CELL = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*)'
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
-def _cells(line: Column, width: int) -> Column:
-    parsed = F.from_csv(line, ", ".join(f"c{i} string" for i in range(width)), CSV_OPTIONS)
-    return F.array(*[parsed[f"c{i}"] for i in range(width)])
-
+def _cells(line: Column) -> Column:
+    """The cells of one line, however many; quotes removed, an empty unquoted cell NULL."""
+    def plain(cell: Column) -> Column:
+        inner = F.replace(F.substring(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.when(cell.startswith('"') & cell.endswith('"') & (F.length(cell) > 1), inner).when(cell != "", cell)
 
-def _widest_header(files: DataFrame, text: Column, line_break: str) -> int:
-    """Commas in the longest header, plus one: no header has more cells."""
-    first_line = F.substring_index(text, line_break, 1)
-    return files.agg(F.max(F.size(F.split(first_line, ",")))).first()[0] or 1
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), F.lit(1)), plain)
 
 
 def csv_rows(
@@ -51,17 +47,16 @@ def csv_rows(
     ``_header`` lists each file's header names for validation.
     """
     text = F.decode(F.col(content), encoding)
-    width = _widest_header(files, text, line_break)
     with_header = files.select(
         *keep,
         F.split(text, re.escape(line_break)).alias("_lines"),
     ).select(
         *keep,
-        _cells(F.element_at("_lines", 1), width).alias("_header"),
+        _cells(F.element_at("_lines", 1)).alias("_header"),
         F.posexplode(F.slice("_lines", 2, 1 << 30)).alias("_line_no", "_line"),
     )
     data = with_header.filter(F.col("_line") != "")
-    cells = _cells(F.col("_line"), width)
+    cells = _cells(F.col("_line"))
     out = [F.col(k) for k in keep]
     for name in columns:
         pos = F.array_position(F.col("_header"), F.lit(name)).cast("int")
@@ -74,7 +69,7 @@ def missing_header_columns(files: DataFrame, columns: Sequence[str], content: st
     """Files whose header lacks a required column, with the missing names."""
     text = F.decode(F.col(content), encoding)
     first_line = F.substring_index(text, line_break, 1)
-    header = _cells(first_line, _widest_header(files, text, line_break))
+    header = _cells(first_line)
     missing = F.filter(F.array(*[F.lit(c) for c in columns]), lambda c: ~F.array_contains(header, c))
     return files.select("*", missing.alias("missing_columns")).filter(F.size("missing_columns") > 0)
 
