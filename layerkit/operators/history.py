@@ -94,14 +94,16 @@ def soft_delete_missing(dim: DataFrame, source: DataFrame, key: str = "customer_
 
 
 def scd2_merge(dim: DataFrame, source: DataFrame, key: str = "customer_id",
-               ts: str = "datetime_updated", attrs: Sequence[str] = ("email", "first_name")) -> DataFrame:
+               ts: str = "datetime_updated", attrs: Sequence[str] = ("email", "first_name"),
+               close_missing_at: Column | None = None) -> DataFrame:
     """Apply a full snapshot to a timestamped type-2 dimension.
 
     - a key's current row older than the source is closed at the source time
       and a new current, active version is added;
     - a source key without any dimension row is added;
     - every row of a key missing from the snapshot becomes inactive (its
-      ``valid_to`` and ``is_current`` stay);
+      ``valid_to`` and ``is_current`` stay, but an open ``valid_to`` becomes
+      ``close_missing_at`` if that is given);
     - equal, older or NULL source times change nothing; keys with only
       closed rows gain nothing.
 
@@ -120,7 +122,10 @@ def scd2_merge(dim: DataFrame, source: DataFrame, key: str = "customer_id",
 
     def dim_col(c: str) -> Column:
         if c == TS_TO:
-            return F.when(closes, src_ts).otherwise(F.col(TS_TO)).alias(TS_TO)
+            end = F.when(closes, src_ts)
+            if close_missing_at is not None:
+                end = end.when(missing, F.coalesce(F.col(TS_TO), close_missing_at))
+            return end.otherwise(F.col(TS_TO)).alias(TS_TO)
         if c == CURRENT:
             return F.when(closes, F.lit(False)).otherwise(F.col(CURRENT)).alias(CURRENT)
         if c == ACTIVE:

@@ -21,6 +21,8 @@ CURRENCY_FIELDS = ["name", "name_plural", "symbol", "symbol_native", "decimal_di
 BRONZE_COLUMNS = ["currency_code", *CURRENCY_FIELDS, "ingested_time"]
 DIM_COLUMNS = ["CURRENCY_KEY", "CURRENCY_NAME", "CURRENCY_ISO_CODE", "CREATED_AT", "UPDATED_AT",
                "IS_CURRENT", "EFFECTIVE_DATE", "EXPIRY_DATE"]
+# Characters that the declared dimension table holds.
+TEXT_LENGTHS = {"CURRENCY_KEY": 10, "CURRENCY_NAME": 30, "CURRENCY_ISO_CODE": 10}
 
 
 def parse_currency_files(files: DataFrame) -> DataFrame:
@@ -130,6 +132,33 @@ def currency_dimension_load(spark: SparkSession, base_dir: str, run_time: dt.dat
     return spark.table(table).select(*DIM_COLUMNS)
 
 
+def currency_dimension_declared_load(spark: SparkSession, base_dir: str,
+                                     run_time: dt.datetime = defaults.RUN_TIME) -> DataFrame:
+    """Store the loaded currency dimension in its declared table with limited text lengths.
+
+    If one row of a currency does not fit, all its rows go to a reject table,
+    so that no currency keeps half a history. Returns the rows of both tables;
+    ``stored`` is true for those of the declared one.
+    """
+    loaded = currency_dimension_load(spark, base_dir, run_time)
+    too_long = F.lit(False)
+    for name, size in TEXT_LENGTHS.items():
+        too_long = too_long | F.coalesce(F.char_length(name) > size, F.lit(False))
+    misfits = loaded.filter(too_long).select(F.col("CURRENCY_ISO_CODE").alias("_code")).distinct()
+    same_code = F.col("CURRENCY_ISO_CODE").eqNullSafe(F.col("_code"))
+
+    lake = Lakehouse(spark, new_run_dir(spark, "currency_dimension_declared_load"), new_namespace("lk"))
+    table, rejects = lake.table("gold", "dim_currency"), lake.table("gold", "dim_currency_rejects")
+    types = {f.name: f.dataType.simpleString() for f in loaded.schema}
+    types |= {name: f"varchar({size})" for name, size in TEXT_LENGTHS.items()}
+    sinks.declare_table(spark, table, ", ".join(f"{c} {types[c]}" for c in DIM_COLUMNS), lake.path("gold", "dim_currency"))
+    sinks.insert_by_position(loaded.join(misfits, same_code, "left_anti").select(*DIM_COLUMNS), table)
+    sinks.create_table_as(loaded.join(misfits, same_code, "left_semi").select(*DIM_COLUMNS), rejects,
+                          lake.path("gold", "dim_currency_rejects"))
+    return spark.table(table).withColumn("stored", F.lit(True)).unionByName(
+        spark.table(rejects).withColumn("stored", F.lit(False)))
+
+
 def currency_dim_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Codes found only in bronze files, or only among current dimension rows."""
     bronze = bronze_currencies(spark, base_dir).select(F.col("currency_code").alias("code")).distinct()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerkit.functions.times import utc
@@ -46,9 +46,10 @@ def stage_scd2_source(spark: SparkSession, base_dir: str, snapshot_date: dt.date
     return history.stage_merge_source(snapshot(spark, base_dir, snapshot_date), dimension(spark, base_dir))
 
 
-def merge_snapshot(dim: DataFrame, snap: DataFrame) -> DataFrame:
+def merge_snapshot(dim: DataFrame, snap: DataFrame, close_missing_at: Column | None = None) -> DataFrame:
     """One full-snapshot merge; repeated keys keep their latest row."""
-    return history.scd2_merge(dim, history.latest_customer_rows(snap)).select(*DIM_COLUMNS)
+    return history.scd2_merge(dim, history.latest_customer_rows(snap),
+                              close_missing_at=close_missing_at).select(*DIM_COLUMNS)
 
 
 def write_dimension(df: DataFrame, lake: Lakehouse, root: str, label: str) -> str:
@@ -71,6 +72,21 @@ def customer_scd2_merge(spark: SparkSession, base_dir: str, snapshot_date: dt.da
     return spark.table(table).select(*DIM_COLUMNS)
 
 
+def customer_departures_close(spark: SparkSession, base_dir: str, snapshot_date: dt.date | None = None,
+                              closing_time: dt.datetime | None = None) -> DataFrame:
+    """Merge a full snapshot and end the open versions of customers who left it.
+
+    They end at ``closing_time``, by default the start of the snapshot's day in
+    UTC. Versions that have ended keep their end, so a later rerun changes nothing.
+    """
+    root = new_run_dir(spark, "customer_departures_close")
+    day = snapshot_date or defaults.latest_value(read_table(spark, base_dir, "customer_snapshot"), "snapshot_date")
+    end = F.lit(utc(closing_time or dt.datetime.combine(day, dt.time(), dt.timezone.utc))).cast("timestamp")
+    merged = merge_snapshot(dimension(spark, base_dir), snapshot(spark, base_dir, day), end)
+    table = write_dimension(merged, Lakehouse(spark, root, new_namespace("lk")), root, "departures")
+    return spark.table(table).select(*DIM_COLUMNS)
+
+
 def customer_history_rebuild(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Apply every snapshot in date order, each as a full-snapshot merge.
 
