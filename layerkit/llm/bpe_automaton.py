@@ -17,10 +17,9 @@ from __future__ import annotations
 import json
 import math
 import re
+from array import array
 from collections.abc import Iterator
-from functools import cache
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +29,7 @@ from tokenizers import Tokenizer
 
 from layerkit.llm.vocabularies import vocabulary_file
 from layerkit.llm.word_cache import WordCache, join_lists, split_words, with_column_by_blocks
+from layerkit.llm.worker_models import held_model
 from layerkit.sources.tables import read_table
 
 LARGEST_ARC_TABLE = 1_000_000
@@ -120,12 +120,13 @@ class WordTokenizer:
         model = stored["model"]
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.automaton = MergeAutomaton(model["vocab"], merges, model["end_of_word_suffix"] or "")
-        self.special = {t["content"]: t["id"] for t in stored["added_tokens"]}
+        special = {t["content"]: t["id"] for t in stored["added_tokens"]}
+        self.special = {t: array("i", [i]).tobytes() for t, i in special.items()}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
-        names = {i: t for t, i in (model["vocab"] | self.special).items()}
+        names = {i: t for t, i in (model["vocab"] | special).items()}
         self.labels = pa.array([names.get(i) for i in range(max(names) + 1)])
         self.words = WordCache(self._encode_words)
-        self.pieces = WordCache(lambda pieces: map(self.automaton.encode, pieces))
+        self.pieces = WordCache(lambda pieces: (array("i", self.automaton.encode(p)).tobytes() for p in pieces))
 
     def _split(self, word: str) -> list[str]:
         """The pieces of a word that are encoded apart, spelled in the vocabulary's symbols."""
@@ -142,8 +143,7 @@ class WordTokenizer:
         distinct = list({p for pieces in split for p in pieces if p not in special})
         found = dict(zip(distinct, self.pieces.look_up(distinct)))
         for pieces in split:
-            tokens = [t for p in pieces for t in ([special[p]] if p in special else found[p])]
-            yield np.array(tokens, dtype=np.int32).tobytes()
+            yield b"".join([special[p] if p in special else found[p] for p in pieces])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Token ids of each text; none for a null or empty text."""
@@ -156,10 +156,9 @@ class WordTokenizer:
                                                        if lists.null_count else None), " ")
 
 
-@cache
 def tokenizer_at(path: str) -> WordTokenizer:
-    """The tokenizer stored at ``path``, loaded once per Python worker."""
-    return WordTokenizer(path)
+    """The tokenizer stored at ``path``, held by the Python worker."""
+    return held_model(("word tokenizer", path), lambda: WordTokenizer(path))
 
 
 def with_tokens(docs: DataFrame, path: str, text_col: str = "text", name: str = "ids",

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerkit.llm.text_hashing import blocks
+from layerkit.llm.worker_models import held_model
 from layerkit.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -88,7 +89,7 @@ class CrossParser:
         lengths = np.array([len(s) for s in streams])
         n_segments = np.maximum(1, -(-lengths // SEGMENT))
         first = np.concatenate(([0], np.cumsum(n_segments)))
-        grid = np.full(first[-1] * SEGMENT, PADDING, dtype=np.int64)
+        grid = np.full(first[-1] * SEGMENT, PADDING, dtype=np.uint8)
         for s, start in zip(streams, first):
             grid[start * SEGMENT : start * SEGMENT + len(s)] = s
         columns = np.ascontiguousarray(grid.reshape(-1, SEGMENT).T)
@@ -96,7 +97,7 @@ class CrossParser:
         state = np.repeat(roots, first[-1], axis=1)
         count = np.zeros_like(state)
         for column in columns:
-            moved = self.table[state * SYMBOLS + column]
+            moved = self.table[np.multiply(state, SYMBOLS, dtype=np.int64) + column]
             count += moved & 3
             state = moved >> 2
         count += state != roots
@@ -107,7 +108,7 @@ class CrossParser:
 @cache
 def _letter_symbols() -> np.ndarray:
     chars = range(0x110000)
-    return np.fromiter((OTHER_LETTER if chr(c).isalpha() else SEPARATOR for c in chars), np.int64, 0x110000)
+    return np.fromiter((OTHER_LETTER if chr(c).isalpha() else SEPARATOR for c in chars), np.uint8, 0x110000)
 
 
 def _cross_parse_table(stream: list[int], offset: int) -> np.ndarray:
@@ -140,7 +141,7 @@ def _cross_parse_table(stream: list[int], offset: int) -> np.ndarray:
                     p = link[p]
                 link[q] = link[new] = clone
         last = new
-    restart = np.full(SYMBOLS, offset * 4 + 1, dtype=np.int64)
+    restart = np.full(SYMBOLS, offset * 4 + 1, dtype=np.int32)
     for symbol, target in moves[0].items():
         restart[symbol] = (offset + target) * 4
     table = np.tile(restart + 1, (len(moves), 1))
@@ -148,25 +149,18 @@ def _cross_parse_table(stream: list[int], offset: int) -> np.ndarray:
     for state, out in enumerate(moves):
         for symbol, target in out.items():
             table[state, symbol] = (offset + target) * 4
-    table[:, PADDING] = (offset + np.arange(len(moves))) * 4
+    table[:, PADDING] = (offset + np.arange(len(moves), dtype=np.int32)) * 4
     return table
 
 
-_parsers: dict[int, CrossParser] = {}
-
-
 def _predict(samples: dict[str, str]):
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        key = hash(tuple(sorted(samples.items())))
-        if samples and key not in _parsers:
-            _parsers.clear()
-            _parsers[key] = CrossParser(samples)
+        parser = held_model(("languages", *sorted(samples.items())), lambda: CrossParser(samples)) if samples else None
         for batch in batches:
             texts = [t or "" for t in batch]
             out = pd.DataFrame({"lang_pred": UNKNOWN, "score": 0.0, "phrase_letters": 0.0, "letters": 0},
                                index=range(len(texts)))
-            for start, end in blocks(texts, 1 << 22) if samples else ():
-                parser = _parsers[key]
+            for start, end in blocks(texts, 1 << 20) if parser else ():
                 phrases, letters = parser.phrases(texts[start:end])
                 bits = phrases * np.array(parser.weights)
                 best = bits.argmin(axis=1)

@@ -13,8 +13,6 @@ a piece costs ten more than the worst piece and becomes its UTF-8 bytes.
 
 from __future__ import annotations
 
-from functools import cache
-
 import ahocorasick
 import numpy as np
 import pyarrow as pa
@@ -25,6 +23,7 @@ from sentencepiece import SentencePieceProcessor
 
 from layerkit.llm.vocabularies import vocabulary_file
 from layerkit.llm.word_cache import WordCache, split_words, with_column_by_blocks
+from layerkit.llm.worker_models import held_model
 from layerkit.sources.tables import read_table
 
 SPACE = "▁"
@@ -72,12 +71,16 @@ class PieceCounter:
         return pc.if_else(pc.equal(texts, ""), 0, pa.array(np.diff(ends[offsets])))
 
 
-@cache
-def counter_at(path: str) -> PieceCounter:
-    """A counter over the ordinary pieces and scores of a stored sentence-piece vocabulary."""
+def stored_pieces(path: str) -> dict[str, float]:
+    """The ordinary pieces and scores of a stored sentence-piece vocabulary."""
     model = SentencePieceProcessor(model_file=path)
-    return PieceCounter({model.id_to_piece(i): model.get_score(i) for i in range(len(model))
-                         if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))})
+    return {model.id_to_piece(i): model.get_score(i) for i in range(len(model))
+            if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))}
+
+
+def counter_at(path: str) -> PieceCounter:
+    """A counter over the pieces stored at ``path``, held by the Python worker."""
+    return held_model(("piece counter", path), lambda: PieceCounter(stored_pieces(path)))
 
 
 def with_token_count(docs: DataFrame, path: str, text_col: str = "text", name: str = "n_tokens",

@@ -16,7 +16,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +27,7 @@ from tokenizers import Tokenizer
 
 from layerkit.llm.vocabularies import vocabulary_file
 from layerkit.llm.word_cache import WordCache, join_lists, row_blocks, split_words, with_column_by_blocks
+from layerkit.llm.worker_models import held_model
 from layerkit.sources.tables import read_table
 from layerkit.workspace import new_run_dir
 
@@ -94,10 +94,9 @@ class SpacedTokenizer:
         return join_lists([*lists, np.int32(end_id).tobytes()], numbers, offsets + np.arange(len(offsets)))
 
 
-@cache
 def tokenizer_at(path: str) -> SpacedTokenizer:
-    """The tokenizer stored at ``path``, loaded once per Python worker."""
-    return SpacedTokenizer(path)
+    """The tokenizer stored at ``path``, held by the Python worker."""
+    return held_model(("spaced tokenizer", path), lambda: SpacedTokenizer(path))
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, out_path: str, id_col: str = "doc_id",
