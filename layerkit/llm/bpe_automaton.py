@@ -9,7 +9,8 @@ and its arc labels are the tokens that merging step by step would give.
 All arcs into a state carry the same token, so a state is named by its token.
 The whole arc table would have billions of entries; the gadgets are kept
 instead, and an arc is worked out from them when a word first needs it.
-A word is encoded from left to right by following arcs; decoding emits labels.
+A word is encoded from left to right: one scan finds the tokens that it spells,
+and those with an arc from the state before them are followed. Decoding emits labels.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import re
 from array import array
 from collections.abc import Iterator
 
+import ahocorasick
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +34,9 @@ from layerkit.llm.word_cache import WordCache, join_lists, split_words, with_col
 from layerkit.llm.worker_models import held_model
 from layerkit.sources.tables import read_table
 
-LARGEST_ARC_TABLE = 1_000_000
+LARGEST_ARC_TABLE = 400_000
+# Stands for the end of a word; no stored tokenizer has it among its symbols.
+WORD_END = "\0"
 # How the stored tokenizer splits lower-case ASCII text; printable symbols stand for themselves.
 ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[!-/:-@\[-`{-~]+")
 
@@ -41,14 +45,20 @@ class MergeAutomaton:
     """The token automaton of a vocabulary and its ordered merges."""
 
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]], word_end: str = ""):
-        self.vocabulary, self.word_end = vocabulary, word_end
+        self.word_end = WORD_END if word_end else ""
+        self.matcher = ahocorasick.Automaton()
+        for token, i in vocabulary.items():
+            if token and token != word_end:
+                spelling = token.removesuffix(word_end) + WORD_END if word_end and token.endswith(word_end) else token
+                self.matcher.add_word(spelling, (len(spelling), i))
+        if vocabulary:
+            self.matcher.make_automaton()
         self.cut: dict[int, dict[int, int]] = {}
         self.edges: tuple[dict, dict] = ({}, {})
         self.halves: dict[int, tuple[int, int, int]] = {}
         for step, (left, right) in enumerate(merges):
             self._add_gadget(step, vocabulary[left], vocabulary[right], vocabulary[left + right])
-        self.longest = max((len(t) for t in vocabulary), default=0)
-        self.arcs: dict[tuple[int, int], bool] = {}
+        self.arcs: dict[int, bool] = {}
 
     def _add_gadget(self, step: int, left: int, right: int, merged: int) -> None:
         self.cut.setdefault(left, {}).setdefault(right, step)
@@ -84,25 +94,26 @@ class MergeAutomaton:
 
     def encode(self, symbols: str) -> list[int]:
         """The tokens on the one path that spells ``symbols``, each of which must be in the vocabulary."""
-        n, vocabulary, arcs = len(symbols), self.vocabulary, self.arcs
+        if not symbols:
+            return []
+        arcs, symbols = self.arcs, symbols + self.word_end
+        n = len(symbols)
         last, start = [-1] * (n + 1), [0] * (n + 1)
-        for end in range(1, n + 1):
-            suffix = self.word_end if end == n else ""
-            for begin in range(max(0, end - self.longest), end):
-                token = vocabulary.get(symbols[begin:end] + suffix if suffix else symbols[begin:end])
-                if token is None:
+        for at, (length, token) in self.matcher.iter(symbols):
+            end = at + 1
+            if last[end] >= 0:
+                continue
+            begin = end - length
+            if begin:
+                pair = last[begin] << 32 | token
+                allowed = arcs.get(pair)
+                if allowed is None:
+                    if len(arcs) >= LARGEST_ARC_TABLE:
+                        arcs.clear()
+                    allowed = arcs[pair] = self.has_arc(last[begin], token)
+                if not allowed:
                     continue
-                if begin:
-                    pair = (last[begin], token)
-                    allowed = arcs.get(pair)
-                    if allowed is None:
-                        if len(arcs) >= LARGEST_ARC_TABLE:
-                            arcs.clear()
-                        allowed = arcs[pair] = self.has_arc(*pair)
-                    if not allowed:
-                        continue
-                last[end], start[end] = token, begin
-                break
+            last[end], start[end] = token, begin
         tokens, at = [], n
         while at:
             tokens.append(last[at])
@@ -176,10 +187,26 @@ def with_decoded(docs: DataFrame, path: str, ids_col: str = "ids", name: str = "
     return with_column_by_blocks(docs, ids_col, name, T.StringType(), lambda ids: tokenizer_at(path).decode(ids))
 
 
+def with_round_trip(docs: DataFrame, path: str, text_col: str = "text", name: str = "tokens",
+                    keep_text: bool = True) -> DataFrame:
+    """Add a struct of the token ids of each text (``ids``) and the text decoded from them (``decoded``).
+
+    Both are made in one pass, so a task needs one Python worker and one copy of the tokenizer.
+    """
+    kind = T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())])
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        tokenizer = tokenizer_at(path)
+        ids = tokenizer.encode(texts)
+        return pa.StructArray.from_arrays([ids, tokenizer.decode(ids)], ["ids", "decoded"])
+
+    return with_column_by_blocks(docs, text_col, name, kind, there_and_back, keep_text)
+
+
 def document_round_trips(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document; return token counts and digests of ids and decoded text."""
     path = vocabulary_file("word_bpe_49k.json", tokenizer_dir)
-    tokens = with_tokens(read_table(spark, base_dir, "documents").select("doc_id", "text"), path, keep_text=False)
-    return with_decoded(tokens, path).select(
+    tokens = with_round_trip(read_table(spark, base_dir, "documents").select("doc_id", "text"), path, keep_text=False)
+    return tokens.select("doc_id", "tokens.*").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

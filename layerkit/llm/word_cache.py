@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-LARGEST = 600_000
+LARGEST = 400_000
 LONGEST_WORD = 48
 BLOCK_BYTES = 1 << 21
 
