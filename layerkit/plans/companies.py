@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerkit.functions.text import strip_ws
@@ -84,65 +85,88 @@ def dimension_version_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return summary(cust, ["customer_id"], "customer").unionByName(summary(comp, KEYS, "company"))
 
 
-def _norm_text(c) -> F.Column:
-    return F.lower(F.regexp_replace(F.coalesce(c, F.lit("")), r"[^0-9A-Za-z]+", ""))
+# Legal forms at the end of company names, in lower case and without punctuation.
+LEGAL_FORMS = ("incorporated|inc|corporation|corp|company|co|limited|ltd|llc|lp|plc|ag|gmbh|kg|se|sa|s a|nv|n v|bv|b v|"
+               "ab|asa|oyj|spa|s p a")
+# How much each kind of agreement says about two records being the same company.
+EVIDENCE_WEIGHTS = {"name": 1, "phone": 2, "website": 3}
 
 
-def _norm_site(c) -> F.Column:
-    host = F.regexp_replace(F.lower(F.trim(c)), r"^[a-z]+://", "")
-    host = F.regexp_replace(host, r"^www\.", "")
-    return F.regexp_replace(host, r"/.*$", "")
+def _plain_name(c: Column) -> Column:
+    """Letters and digits of any script, in lower case, without legal forms at the end."""
+    words = F.trim(F.regexp_replace(F.lower(c), r"[^\p{L}\p{M}\p{N}]+", " "))
+    return F.replace(F.regexp_replace(words, f"( ({LEGAL_FORMS}))+$", ""), F.lit(" "), F.lit(""))
 
 
-def _norm_phone(c) -> F.Column:
-    return F.regexp_replace(c, r"[^0-9]", "")
+def _host(c: Column) -> Column:
+    return F.regexp_replace(F.lower(strip_ws(c)), r"^[a-z]+://|[/?#:].*$", "")
+
+
+def identity_columns(names: list[Column], phone: Column, website: Column) -> list[Column]:
+    """Comparable forms of a company's names, phone and website; NULL where nothing is left."""
+    plain = F.array_distinct(F.array_compact(F.array(*[F.nullif(_plain_name(n), F.lit("")) for n in names])))
+    return [F.array_sort(plain).alias("names"),
+            F.nullif(F.regexp_replace(phone, r"[^0-9]", ""), F.lit("")).alias("phone"),
+            F.nullif(F.regexp_replace(_host(website), r"^www\.", ""), F.lit("")).alias("website")]
+
+
+def _evidence(rows: DataFrame, *keep: str) -> DataFrame:
+    """One row for each combination of name, phone and website that a record states."""
+    no_name = F.array(F.lit(None).cast("string"))
+    named = rows.select(*keep, "phone", "website", F.explode(F.concat("names", no_name)).alias("name"))
+    found = []
+    for size in range(1, len(EVIDENCE_WEIGHTS) + 1):
+        for kinds in combinations(EVIDENCE_WEIGHTS, size):
+            value = F.concat(F.lit(" ".join(kinds)), *[F.concat(F.lit("|"), F.col(k)) for k in kinds])
+            found.append(F.struct(
+                F.lit(sum(EVIDENCE_WEIGHTS[k] for k in kinds)).alias("weight"),
+                F.array(*map(F.lit, kinds)).alias("matched_on"),
+                (value if "name" in kinds else F.when(F.col("name").isNull(), value)).alias("value")))
+    return named.select(*keep, F.inline(F.array(*found))).filter(F.col("value").isNotNull())
+
+
+def match_companies(profiles: DataFrame, companies: DataFrame) -> DataFrame:
+    """Find the company that each profile describes, without using symbols.
+
+    Both inputs have ``names`` (an array), ``phone`` and ``website``; companies
+    also have ``company_key`` and ``company_symbol``. Profiles keep their columns.
+    The score is the weight of what agrees, divided by the number of companies
+    that share it, so common values count less but are never left out. The
+    highest score wins, then the smaller ``company_key``. Profiles without any
+    agreement have no row.
+
+    Companies are first reduced to one row per shared value and profiles to
+    their distinct identities, so neither a common value nor a ticker with
+    many lookups multiplies rows.
+    """
+    holders = _evidence(companies, "company_key", "company_symbol").groupBy("value").agg(
+        F.min(F.struct("company_key", "company_symbol")).alias("company"),
+        F.count_distinct("company_key").alias("sharing"))
+    identified = profiles.withColumn("identity", F.to_json(F.struct("names", "phone", "website")))
+    distinct = identified.select("identity", "names", "phone", "website").distinct()
+    scored = _evidence(distinct, "identity").join(holders, "value").select(
+        "identity", "company.*", "matched_on", (F.col("weight") / F.col("sharing")).alias("score"))
+    best = scored.groupBy("identity").agg(F.max_by(
+        F.struct("company_key", "company_symbol", "score", "matched_on"),
+        F.struct("score", -F.col("company_key"), "matched_on")).alias("best"))
+    return identified.join(best, "identity").select(*profiles.columns, "best.*")
 
 
 def company_entity_matching(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Match usable profile records to current company rows by name, website or phone.
-
-    Candidate pairs come only from equi-joins on normalised values (company
-    name, website host, phone digits), so no key is compared with all others;
-    values shared by many companies (a blocking key holding a large group)
-    are dropped as non-identifying before the join. Each profile keeps its
-    best-scoring company: website 3, phone 2, name 1, summed over the
-    evidence found. Profiles whose symbol equals the company's are flagged.
+    """Match usable profile records to current companies by name, phone and website.
+
+    ``symbol_agrees`` tells whether the company also has the profile's symbol.
     """
-    ok = ok_lookups(spark, base_dir).select("lookup_id", "symbol", "record")
-    prof = ok.select(
-        "lookup_id", "symbol",
-        strip_ws(F.col("record")["symbol"]).alias("payload_symbol"),
-        _norm_text(F.coalesce(F.col("record")["longName"], F.col("record")["shortName"])).alias("name_key"),
-        _norm_site(F.col("record")["website"]).alias("site_key"),
-        _norm_phone(F.col("record")["phone"]).alias("phone_key"))
-    comp = dimension(spark, base_dir).filter(F.col("is_current")).select(
-        "company_key", "company_symbol", "exchange_key",
-        _norm_text(F.coalesce("company_fullname", "company_shortname")).alias("name_key"),
-        _norm_site(F.col("website")).alias("site_key"),
-        _norm_phone(F.col("phone")).alias("phone_key"))
-    # Blocking values shared by more than this many companies identify nothing.
-    max_block = 5
-    evidence = []
-    for key, weight in (("site_key", 3), ("phone_key", 2), ("name_key", 1)):
-        c = comp.filter(F.col(key).isNotNull() & (F.length(key) > 0))
-        common = c.groupBy(key).agg(F.count("*").alias("_n")).filter(F.col("_n") <= max_block).select(key)
-        c = c.join(common, key, "left_semi").select("company_key", "company_symbol", key)
-        p = prof.filter(F.col(key).isNotNull() & (F.length(key) > 0)).select("lookup_id", key)
-        evidence.append(p.join(c, key).select("lookup_id", "company_key", "company_symbol",
-                                              F.lit(weight).alias("w"), F.lit(key).alias("via")))
-    ev = evidence[0].unionByName(evidence[1]).unionByName(evidence[2])
-    scored = ev.groupBy("lookup_id", "company_key", "company_symbol").agg(
-        F.sum("w").alias("score"), F.array_sort(F.collect_set("via")).alias("matched_on"))
-    best = scored.groupBy("lookup_id").agg(
-        F.max_by(F.struct("company_key", "company_symbol", "matched_on"),
-                 F.struct("score", F.col("company_key"))).alias("_b"),
-        F.max("score").alias("score"))
-    out = best.join(prof.select("lookup_id", "symbol", "payload_symbol"), "lookup_id")
-    return out.select(
-        "lookup_id", "symbol", "payload_symbol",
-        F.col("_b.company_key").alias("company_key"), F.col("_b.company_symbol").alias("company_symbol"),
-        "score", F.col("_b.matched_on").alias("matched_on"),
-        (F.col("_b.company_symbol") == F.col("symbol")).alias("symbol_agrees"))
+    record = F.col("record")
+    profiles = ok_lookups(spark, base_dir).select(
+        "lookup_id", "symbol", strip_ws(record["symbol"]).alias("payload_symbol"),
+        *identity_columns([record["longName"], record["shortName"]], record["phone"], record["website"]))
+    companies = dimension(spark, base_dir).filter("is_current").select(
+        "company_key", "company_symbol",
+        *identity_columns([F.col("company_fullname"), F.col("company_shortname")], F.col("phone"), F.col("website")))
+    return match_companies(profiles, companies).select(
+        "lookup_id", "symbol", "payload_symbol", "company_key", "company_symbol", "score", "matched_on",
+        (F.col("company_symbol") == F.col("symbol")).alias("symbol_agrees"))
 
 
 # ---- reference SQL (DuckDB) for the jobs above; tables are views by name -------------
