@@ -1,6 +1,7 @@
 """Secrets in texts: pattern candidates, sifted by a random forest, in DataFrame functions only.
 
-Candidates are private-key blocks and long runs of key characters that hold a digit or begin like a known kind of
+Candidates are whole values assigned to a credential's name, private-key blocks,
+and long runs of key characters that hold a digit or begin like a known kind of
 key. Most are not secrets but product codes, phone numbers, file names or
 addresses. A random forest removes those false positives. It sees the length of
 the candidate, changes between kinds of characters, the share of it that common
@@ -46,12 +47,17 @@ MARKED_KEY = (r"(?:gh[pousr]_[A-Za-z0-9]{20}|github_pat_\w{20}|glpat-[\w-]{16}|A
               r"|hf_[A-Za-z0-9]{30}|pypi-[\w-]{20}|SG\.[\w-]{16,}\.[\w-]{16}|eyJ[\w-]{8,}\.eyJ[\w-]{8})")
 KNOWN_KEY = f"^(?:{MARKED_KEY}|{KEY_BLOCK})"
 
-# A credential's name, and a run of key characters.
+# A credential's name up to the value assigned to it, and the value: all between quotes, or all up to a space or a closing mark.
 NAME = (r"(?i:passw(?:or)?d|passphrase|pwd|secret(?!ar)|token(?!s|i[sz])|api.?key|access.?key|private.?key|credential|bearer"
         r"|authori[sz]ation|auth(?!or))s?(?![a-z])[\w.-]*+")
+SCHEME = r"(?:(?i:bearer|basic|token)[ \t]+)?+"
+ASSIGNED_NAME = (r"(?<![\w.+/-])[\w.+/-]*?" + NAME + r"""[\\"'`\])]*+[ \t]*+[=:][=>]?[ \t]*+(?:\\?["'`])?+""" + SCHEME)
+ASSIGNED_VALUE = (r"""(?:(?<=\\["'])[^"'\\\n]{4,}+(?=\\["'])|(?<=")(?=[^"\n]{4})(?:[^"\\\n]++|\\.)++(?=")"""
+                  r"""|(?<=')(?=[^'\n]{4})(?:[^'\\\n]++|\\.)++(?=')|(?<=`)[^`\n]{4,}+(?=`)"""
+                  r"""|(?=[^\s"'`]{4})(?:[^\s"'`&,;)\]}>.\\]++|&(?!\w+=)|[,;)\]}>.\\]++(?=[^\s"'`,;)\]}>.\\]))++)""")
 KEY_RUN = (r"(?<![A-Za-z0-9+/_.@-])(?:(?=[A-Za-z+/_.-]*+[0-9])|(?=" + MARKED_KEY + r"))(?=[A-Za-z0-9+/_.-]{8})"
-           r"""[A-Za-z0-9+/_-]++(?:={1,2}(?![A-Za-z0-9"'`=]))?""")
-CANDIDATE = f"({KEY_BLOCK}|{KEY_RUN})"
+           r"""[A-Za-z0-9+/_-]++(?:\.[A-Za-z0-9+/_-]++)*+(?:={1,2}(?![A-Za-z0-9"'`=]))?""")
+CANDIDATE = f"({ASSIGNED_NAME})({KEY_BLOCK}|{ASSIGNED_VALUE})|({KEY_BLOCK})|({KEY_RUN})"
 CUT = "\x01"
 
 # What stands before an assigned value, and assigned values that are no secrets: references, calls, types and empty values.
@@ -69,7 +75,7 @@ def findings_in(text: Column, path: Column) -> Column:
                         F.left(F.get(pieces, i + 1), F.lit(CONTEXT)).alias("after"))
 
     # Every second piece is a candidate. Held in an array of one, the pieces are cut only once.
-    marked = F.regexp_replace(F.replace(text, F.lit(CUT), F.lit(" ")), CANDIDATE, f"{CUT}$1{CUT}")
+    marked = F.regexp_replace(F.replace(text, F.lit(CUT), F.lit(" ")), CANDIDATE, f"$1{CUT}$2$3$4{CUT}")
     return F.transform(F.array(F.split(marked, CUT)), lambda pieces: F.when(F.size(pieces) > 1, F.array_distinct(F.transform(
         F.sequence(F.lit(1), F.size(pieces) - 2, F.lit(2)), lambda i: describe(pieces, i)))))[0]
 
