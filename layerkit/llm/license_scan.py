@@ -1,8 +1,9 @@
 """Licence recognition by sentence rules, in DataFrame functions only.
 
-A text is cut into sentences, each reduced to lower-case words. Known licence
-sentences have identifiers; the text becomes the sequence of identifiers of
-its sentences. Ordered rules then name the licence of each stretch of the
+A text is cut into sentences, each reduced to lower-case words, so that wrapped
+lines and comment marks do not matter. Known licence sentences and references
+have identifiers; the text becomes the sequence of the identifiers of its
+sentences. Ordered rules then name the licence of each stretch of the
 sequence: the first rule that matches takes its sentences away, so a full
 licence text is not reported again by the rule for a mere reference.
 """
@@ -14,41 +15,47 @@ from pyspark.sql import functions as F
 
 from layerkit.sources.tables import read_table
 
-# Patterns of normalised licence sentences (lower-case words, single spaces) by identifier; the first that matches counts.
+# A GNU licence's name, words up to the next such name, and the words that allow later versions.
+GPL = r"(?<!affero )(?<!lesser )(?<!library )\bgeneral public license\b"
+UP_TO_NEXT = r"(?:(?!general public license).)*?"
+LATER = r"\bor (at your option )?any later version\b"
+
+# Patterns of normalised licence sentences (lower-case words, single spaces) by identifier. All that match count, so each
+# leaves out what a more specific one covers.
 SENTENCES = {
-    "ApacheGrant": r"^licensed under the apache license version 2 0 the license$",
-    "ApacheUse": r"^you may not use this file except in compliance with the license$",
-    "ApacheCopy": r"^you may obtain a copy of the license at",
-    "ApacheBasis": r"^unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis",
-    "ApacheTerms": r"^see the license for the specific language governing permissions and limitations under the license$",
-    "ApacheRef": r"\bapache license version 2 0\b|\bapache 2 0 license\b|\bapache license 2 0\b",
-    "MITGrant": r"^permission is hereby granted free of charge to any person obtaining a copy of this software",
-    "MITNotice": r"^the above copyright notice and this permission notice shall be included in all copies",
-    "MITDisclaimer": r"^the software is provided as is without warranty of any kind",
-    "MITLiability": r"^in no event shall the authors or copyright holders be liable",
+    "ApacheGrant": r"\blicensed under the apache license version 2 0 the license\b",
+    "ApacheUse": r"\byou may not use this file except in compliance with the license\b",
+    "ApacheCopy": r"\byou may obtain a copy of the license at",
+    "ApacheBasis": r"\bunless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis",
+    "ApacheTerms": r"\bsee the license for the specific language governing permissions and limitations under the license\b",
+    "ApacheRef": r"(?<!licensed under the )\bapache license version 2 0\b|\bapache license version 2 0\b(?! the license\b)|\bapache 2 0 license\b|\bapache license 2 0\b",
+    "MITGrant": r"\bpermission is hereby granted free of charge to any person obtaining a copy of this software",
+    "MITNotice": r"\bthe above copyright notice and this permission notice shall be included in all copies",
+    "MITDisclaimer": r"\bthe software is provided as is without warranty of any kind",
+    "MITLiability": r"\bin no event shall the authors or copyright holders be liable",
     "MITRef": r"\bmit license\b",
-    "ISCGrant": r"^permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
-    "BSDGrant": r"^redistribution and use in source and binary forms with or without modification are permitted",
-    "BSDSource": r"^(1 )?redistributions of source code must retain the above copyright notice",
-    "BSDBinary": r"^(2 )?redistributions in binary form must reproduce the above copyright notice",
-    "BSDEndorse": r"^(3 )?neither the name of .* may be used to endorse or promote products",
+    "ISCGrant": r"\bpermission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+    "BSDGrant": r"\bredistribution and use in source and binary forms with or without modification are permitted",
+    "BSDSource": r"\b(1 )?redistributions of source code must retain the above copyright notice",
+    "BSDBinary": r"\b(2 )?redistributions in binary form must reproduce the above copyright notice",
+    "BSDEndorse": r"\b(3 )?neither the name of .* may be used to endorse or promote products",
     "BSDRef": r"\bbsd (2|3) clause\b|\bbsd license\b",
     "AGPL3": r"\baffero general public license\b",
     "LGPL": r"\b(lesser|library) general public license\b",
-    "GPL3Later": r"\bgeneral public license\b.*\bversion 3\b.*\bor (at your option )?any later version\b",
-    "GPL2Later": r"\bgeneral public license\b.*\bversion 2\b.*\bor (at your option )?any later version\b",
-    "GPL3": r"\bgeneral public license\b.*\b(version |v)3\b",
-    "GPL2": r"\bgeneral public license\b.*\b(version |v)2\b",
-    "GPLAny": r"\bgeneral public license\b",
+    "GPL3Later": GPL + UP_TO_NEXT + r"\bversion 3\b" + UP_TO_NEXT + LATER,
+    "GPL2Later": GPL + UP_TO_NEXT + r"\bversion 2\b" + UP_TO_NEXT + LATER,
+    "GPL3": GPL + UP_TO_NEXT + r"\b(version |v)3\b(?!" + UP_TO_NEXT + LATER + ")",
+    "GPL2": GPL + UP_TO_NEXT + r"\b(version |v)2\b(?!" + UP_TO_NEXT + LATER + ")",
+    "GPLAny": GPL + "(?!" + UP_TO_NEXT + r"\b(version |v)[23]\b)",
     "MPL2": r"\bmozilla public license\b.*\b2 0\b",
     "CCBYNCSA": r"\b(cc by nc sa|attribution noncommercial sharealike)\b",
     "CCBYNCND": r"\b(cc by nc nd|attribution noncommercial noderivatives)\b",
-    "CCBYNC": r"\b(cc by nc|attribution noncommercial)\b",
+    "CCBYNC": r"\b(cc by nc|attribution noncommercial)\b(?! (sa|nd|sharealike|noderivatives)\b)",
     "CCBYSA": r"\b(cc by sa|attribution sharealike)\b",
     "CCBYND": r"\b(cc by nd|attribution noderivatives)\b",
-    "CCBY": r"\b(cc by|creative commons attribution)\b",
+    "CCBY": r"\b(cc by|creative commons attribution)\b(?! (nc|sa|nd|noncommercial|sharealike|noderivatives)\b)",
     "CC0": r"\bcc0\b|\bcreative commons zero\b",
-    "Unlicense": r"^this is free and unencumbered software released into the public domain$",
+    "Unlicense": r"\bthis is free and unencumbered software released into the public domain\b",
     "AllRights": r"\ball rights reserved\b",
 }
 
@@ -86,17 +93,27 @@ RULES = [
 # A text without any of these holds no known sentence, so its sentences need no look.
 HINT = (r"(?i)licen[cs]e|rights\s+reserved|permission|redistribution|creative\s+commons|noncommercial|\bcc0\b|\bcc[ -]by\b"
         r"|attribution|copyright|public\s+domain|software\s+is\s+provided")
-SENTENCE_END = r"\n\s*\n|(?<=[.!?:;])\s+|\n(?=\s*[A-Z0-9*#/(-])"
+# Sentences end at their marks, at lines without letters or digits.
+SENTENCE_END = (r"\n(?:[^\p{L}\p{N}\n]*\n)+|(?<=[.!?:;])\s+")
 
 
 def _sentences(text: Column) -> Column:
-    words = F.transform(F.split(text, SENTENCE_END), lambda s: F.trim(F.lower(F.regexp_replace(s, "[^A-Za-z0-9]+", " "))))
-    return F.filter(words, lambda s: s != "")
+    def words(sentence: Column) -> Column:
+        return F.trim(F.lower(F.regexp_replace(F.regexp_replace(sentence, r"(?<=\.[0-9])\+", " or later"), "[^A-Za-z0-9]+", " ")))
+
+    return F.filter(F.transform(F.split(text, SENTENCE_END), words), lambda s: s != "")
+
 
+def _identifiers(sentence: Column) -> Column:
+    """The first identifier of a sentence, if any."""
+    def found(patterns: dict[str, str]) -> Column:
+        places = F.array(*[F.struct(F.regexp_instr(sentence, F.lit(p)).alias("place"), F.lit(name).alias("name"))
+                           for name, p in patterns.items()])
+        return F.transform(F.array_sort(F.filter(places, lambda x: x["place"] > 0)), lambda x: x["name"])
 
-def _identifier(sentence: Column) -> Column:
-    known = F.coalesce(*[F.when(sentence.rlike(pattern), F.lit(name)) for name, pattern in SENTENCES.items()])
-    return F.coalesce(known, F.when(sentence.rlike(r"\blicen[cs]ed?\b"), F.lit("Unknown")))
+    known = F.slice(found(SENTENCES), 1, 1)
+    unknown = F.when(sentence.rlike(r"\blicen[cs]ed?\b"), F.array(F.lit("Unknown"))).otherwise(F.array().cast("array<string>"))
+    return F.transform(F.array(known), lambda k: F.when(F.size(k) > 0, k).otherwise(unknown))[0]
 
 
 def _apply_rules(identifiers: Column) -> Column:
@@ -124,7 +141,7 @@ def with_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
     text = F.col(text_col)
     none = F.array().cast("array<string>")
-    found = F.when(text.rlike(HINT), F.filter(F.transform(_sentences(text), _identifier), lambda i: i.isNotNull()))
+    found = F.when(text.rlike(HINT), F.flatten(F.transform(_sentences(text), _identifiers)))
     marked = docs.withColumn("license_sentences", F.coalesce(found, none))
     return marked.withColumn("licenses", F.when(F.size("license_sentences") > 0, _apply_rules(F.col("license_sentences")))
                              .otherwise(none))
