@@ -2,8 +2,8 @@
 
 A text is cut into sentences, each reduced to lower-case words, so that wrapped
 lines and comment marks do not matter. Known licence sentences and references
-have identifiers; the text becomes the sequence of the identifiers of its
-sentences. Ordered rules then name the licence of each stretch of the
+have identifiers; the text becomes the sequence of all identifiers found in its
+sentences. SPDX tags are read by their own identifiers. Ordered rules then name the licence of each stretch of the
 sequence: the first rule that matches takes its sentences away, so a full
 licence text is not reported again by the rule for a mere reference.
 """
@@ -59,6 +59,16 @@ SENTENCES = {
     "AllRights": r"\ball rights reserved\b",
 }
 
+# Licences by their normalised names in SPDX tags.
+TAGS = {
+    "Apache-2.0": r"apache 2 0", "MIT": r"mit(?! 0\b)", "ISC": r"isc", "BSD-3-Clause": r"bsd 3 clause", "BSD-2-Clause": r"bsd 2 clause",
+    "AGPL-3.0": r"agpl 3 0", "LGPL": r"lgpl [23] [01]", "GPL-3.0-or-later": r"gpl 3 0 or later", "GPL-2.0-or-later": r"gpl 2 0 or later",
+    "GPL-3.0": r"gpl 3 0(?! or later\b)", "GPL-2.0": r"gpl 2 0(?! or later\b)", "MPL-2.0": r"mpl 2 0", "CC-BY-NC-SA": r"cc by nc sa",
+    "CC-BY-NC-ND": r"cc by nc nd", "CC-BY-NC": r"cc by nc(?! (sa|nd)\b)", "CC-BY-SA": r"cc by sa", "CC-BY-ND": r"cc by nd",
+    "CC-BY": r"cc by(?! (nc|sa|nd)\b)", "CC0-1.0": r"cc0 1 0", "Unlicense": r"unlicense",
+}
+TAG = "spdx license identifier "
+
 # Ordered rules: a sequence of sentence identifiers and the licence it stands for.
 RULES = [
     ("ApacheGrant ApacheUse ApacheCopy ApacheBasis ApacheTerms", "Apache-2.0"),
@@ -88,13 +98,15 @@ RULES = [
     ("CC0", "CC0-1.0"),
     ("Unlicense", "Unlicense"),
     ("AllRights", "All-Rights-Reserved"),
+    *[(f"Tag-{name}", name) for name in TAGS],
 ]
 
 # A text without any of these holds no known sentence, so its sentences need no look.
 HINT = (r"(?i)licen[cs]e|rights\s+reserved|permission|redistribution|creative\s+commons|noncommercial|\bcc0\b|\bcc[ -]by\b"
         r"|attribution|copyright|public\s+domain|software\s+is\s+provided")
-# Sentences end at their marks, at lines without letters or digits.
-SENTENCE_END = (r"\n(?:[^\p{L}\p{N}\n]*\n)+|(?<=[.!?:;])\s+")
+# Sentences end at their marks, at lines without letters or digits, and around the line of an SPDX tag.
+SENTENCE_END = (r"\n(?:[^\p{L}\p{N}\n]*\n)+|(?<=[.!?:;])(?<!(?i:identifier):)\s+|(?=(?i:SPDX-License-Identifier:))"
+                r"|\n(?<=(?i:SPDX-License-Identifier:)[^\n]{1,300}\n)")
 
 
 def _sentences(text: Column) -> Column:
@@ -105,13 +117,14 @@ def _sentences(text: Column) -> Column:
 
 
 def _identifiers(sentence: Column) -> Column:
-    """The first identifier of a sentence, if any."""
+    """All identifiers of a sentence in the order of their places."""
     def found(patterns: dict[str, str]) -> Column:
         places = F.array(*[F.struct(F.regexp_instr(sentence, F.lit(p)).alias("place"), F.lit(name).alias("name"))
                            for name, p in patterns.items()])
         return F.transform(F.array_sort(F.filter(places, lambda x: x["place"] > 0)), lambda x: x["name"])
 
-    known = F.slice(found(SENTENCES), 1, 1)
+    known = F.when(sentence.startswith(TAG), found({f"Tag-{name}": rf"\b{p}\b" for name, p in TAGS.items()})).otherwise(
+        found(SENTENCES))
     unknown = F.when(sentence.rlike(r"\blicen[cs]ed?\b"), F.array(F.lit("Unknown"))).otherwise(F.array().cast("array<string>"))
     return F.transform(F.array(known), lambda k: F.when(F.size(k) > 0, k).otherwise(unknown))[0]
 
