@@ -190,6 +190,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     .select(F.col("component").alias("cluster"), "n_blocks", "digest",
                             F.col("first.id").alias("first_id"), F.col("first.text_key").alias("first_key")), "members")
     texts = source.join(members, source["id"].eqNullSafe(members["first_id"]) & (source["text_key"] == members["first_key"]))
+    # Repeated rows of a first document all meet its class here; one of them stands for it.
+    texts = texts.groupBy("digest").agg(*[F.first(c).alias(c) for c in ("cluster", "n_blocks", "text")])
     sets = texts.select("cluster", "n_blocks", "digest", "text").mapInPandas(
         _sets(width, kind), "cluster binary, n_blocks int, digest binary, shingles binary, registers binary")
     own = F.pmod(F.xxhash64("digest"), "n_blocks").cast("int")
