@@ -7,28 +7,15 @@ from pyspark.sql import functions as F
 
 # Spellings of infinity that are nulled before typing, exactly as written.
 INFINITY_SPELLINGS = ["Infinity", "-Infinity", "inf", "-inf"]
-# A JSON number too large for a double reaches a string map as the quoted
-# text of an infinite double.
-OVERFLOWED_NUMBERS = ['"Infinity"', '"-Infinity"']
 
 # A value counts as numeric text when it is an optional sign, digits, an
 # optional fraction and an optional exponent ("007" counts, "NaN" does not).
-NUMERIC_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-
-
-def is_infinity_text(col: Column) -> Column:
-    """True when a text value spells infinity or is an overflowed number."""
-    return col.isin(INFINITY_SPELLINGS + OVERFLOWED_NUMBERS)
+NUMERIC_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def scrub_infinity_text(col: Column) -> Column:
     """NULL for infinity spellings; other text, ``INF`` and ``NaN`` unchanged."""
-    return F.when(is_infinity_text(col), F.lit(None).cast("string")).otherwise(col)
-
-
-def scrub_infinite_double(col: Column) -> Column:
-    """NULL for infinite doubles (NaN is kept)."""
-    return F.when(col.isin(float("inf"), float("-inf")), F.lit(None).cast("double")).otherwise(col)
+    return F.when(col.isin(INFINITY_SPELLINGS), F.lit(None).cast("string")).otherwise(col)
 
 
 def is_numeric_text(col: Column) -> Column:

@@ -27,14 +27,6 @@ TS_FROM, TS_TO, CURRENT, ACTIVE = "valid_from", "valid_to", "is_current", "is_ac
 FAR_FUTURE = "9999-12-31 23:59:59"
 
 
-def _keys_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k] == right[k]
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep one row per key: the greatest by ``order`` (earlier terms first).
 

@@ -16,10 +16,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
-
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from layerkit.functions.times import batch_date
 from layerkit.operators.cleaning import require_columns
 from layerkit.sources.tables import path_exists
 
@@ -46,15 +48,29 @@ class Lakehouse:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def landing_path(self, dataset: str, label: str, ext: str = "parquet") -> str:
-        """One folder per dataset and batch date: ``landing/<dataset>/<dataset>_<label>.<ext>``."""
-        return f"{self.root}/landing/{dataset}/{dataset}_{label}.{ext}"
 
+def staged(df: DataFrame, path: str) -> DataFrame:
+    """Store an intermediate result that several later steps read, and read it back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-def land_parquet(df: DataFrame, path: str) -> str:
-    """Write a landing object; a second write to the same path replaces it."""
-    df.write.mode("overwrite").parquet(path)
-    return path
+
+def land_by_date(rows: DataFrame, landing_root: str, ts: str = "ingested_time") -> DataFrame:
+    """Land a batch as Parquet, one folder per landing-zone date; return what it landed.
+
+    A rerun for a date replaces that date's folder. Only the folders written
+    now are read back, however many earlier dates the landing zone holds.
+    """
+    seen = Observation()
+    (rebalanced(rows.withColumn("batch_date", batch_date(ts)).observe(seen, F.collect_set("batch_date").alias("dates")),
+                "batch_date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_date").parquet(landing_root))
+    try:
+        dates = sorted(seen.get["dates"])
+    except Py4JJavaError:  # the planner saw that there are no rows and dropped the observation with them
+        dates = []
+    read = rows.sparkSession.read.schema(rows.schema).option("basePath", landing_root)
+    return read.parquet(*[f"{landing_root}/batch_date={d}" for d in dates]) if dates else rows.limit(0)
 
 
 # CSV as landed: header line, fields with a comma, quote or line break
@@ -79,9 +95,19 @@ def read_landed_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
 
 
+def rebalanced(df: DataFrame, *partition_cols: str | None) -> DataFrame:
+    """Bring the rows of each table partition together before they are written.
+
+    Otherwise every task writes a file into every partition. Spark splits
+    partitions that are large and joins small ones at run time.
+    """
+    cols = [c for c in partition_cols if c]
+    return df.hint("rebalance", *cols) if cols else df
+
+
 def create_table_as(df: DataFrame, table: str, path: str, partition_col: str | None = None) -> None:
     """Create a catalog table from ``df`` at ``path``; fails if it exists."""
-    w = df.write.format("parquet").option("path", path)
+    w = rebalanced(df, partition_col).write.format("parquet").option("path", path)
     if partition_col:
         w = w.partitionBy(partition_col)
     w.saveAsTable(table)
@@ -93,7 +119,7 @@ def append_table(df: DataFrame, table: str, path: str, partition_col: str | None
     if not spark.catalog.tableExists(table):
         create_table_as(df, table, path, partition_col)
         return
-    w = df.write.format("parquet").mode("append").option("path", path)
+    w = rebalanced(df, partition_col).write.format("parquet").mode("append").option("path", path)
     if partition_col:
         w = w.partitionBy(partition_col)
     w.saveAsTable(table)
@@ -120,7 +146,7 @@ def overwrite_partitions(df: DataFrame, table: str, path: str, partition_col: st
     require_columns(df, known.names)
     added = [f for f in df.schema if f.name not in known.names]
     schema = StructType([*(f for f in known if f.name != partition_col), *added, df.schema[partition_col]])
-    (df.select(*schema.names).hint("rebalance", partition_col).write.format("parquet").mode("overwrite")
+    (rebalanced(df.select(*schema.names), partition_col).write.format("parquet").mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_col).parquet(path))
     if added or not registered:
@@ -138,7 +164,7 @@ def replace_table(df: DataFrame, table: str, path: str, partition_col: str | Non
     Static partition overwrite makes sure no partition of an earlier write
     survives, whatever the session's partition-overwrite setting.
     """
-    w = (df.write.format("parquet").mode("overwrite")
+    w = (rebalanced(df, partition_col).write.format("parquet").mode("overwrite")
            .option("path", path).option("partitionOverwriteMode", "static"))
     if partition_col:
         w = w.partitionBy(partition_col)
@@ -146,9 +172,9 @@ def replace_table(df: DataFrame, table: str, path: str, partition_col: str | Non
     df.sparkSession.catalog.refreshTable(table)
 
 
-def insert_by_position(df: DataFrame, table: str) -> None:
+def insert_by_position(df: DataFrame, table: str, *partition_cols: str) -> None:
     """Insert rows into an existing table by column position."""
-    df.write.insertInto(table, overwrite=False)
+    rebalanced(df, *partition_cols).write.insertInto(table, overwrite=False)
 
 
 def replace_staged(df: DataFrame, table: str, path: str, staging_path: str,

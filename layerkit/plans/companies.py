@@ -67,7 +67,7 @@ def company_dim_day_partitions(spark: SparkSession, base_dir: str) -> DataFrame:
     table, path = lake.table("gold", "dim_company"), lake.path("gold", "dim_company")
     sinks.declare_table(spark, table, DIM_DDL, path, ["effective_date"])
     order = spark.table(table).columns
-    sinks.insert_by_position(dimension(spark, base_dir).select(*order), table)
+    sinks.insert_by_position(dimension(spark, base_dir).select(*order), table, "effective_date")
     return spark.table(table).groupBy("effective_date").agg(F.count("*").alias("rows"))
 
 

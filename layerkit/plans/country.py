@@ -8,14 +8,14 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layerkit.functions.keys import padded_code, record_hash
 from layerkit.functions.times import batch_date, utc
 from layerkit.operators import cleaning, numbering, sinks
-from layerkit.operators.joins import broadcast_if_small
 from layerkit.operators.sinks import Lakehouse
 from layerkit.plans import defaults
 from layerkit.sources import csv_text
@@ -56,32 +56,24 @@ def parse_country_files(files: DataFrame) -> DataFrame:
     )
 
 
-def check_country_headers(files: DataFrame) -> None:
-    """Fail before writing when a landed file lacks a required column."""
-    bad = csv_text.missing_header_columns(files, csv_text.COUNTRY_COLUMNS).select(
-        "file_name", "missing_columns").limit(20).collect()
-    if bad:
-        detail = "; ".join(f"{r.file_name}: {', '.join(r.missing_columns)}" for r in bad)
-        raise ValueError(f"landed country files lack required columns: {detail}")
+def check_country_headers(files: DataFrame, reject_path: str) -> None:
+    """Fail before loading when landed files lack a required column.
 
-
-def land_batches(rows: DataFrame, landing_root: str, ts: str = "ingested_time") -> str:
-    """Land parsed batches as Parquet, one folder per landing-zone date.
-
-    A rerun for a date replaces that date's folder and leaves other dates.
+    All such files are listed, with what they lack, in a table at ``reject_path``.
     """
-    (rows.withColumn("batch_date", batch_date(ts))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_date").parquet(landing_root))
-    return landing_root
+    bad = sinks.staged(csv_text.missing_header_columns(files, csv_text.COUNTRY_COLUMNS)
+                       .select("file_name", "missing_columns"), reject_path)
+    count, example = bad.agg(F.count("*"), F.min(F.struct("file_name", "missing_columns"))).first()
+    if count:
+        raise ValueError(f"{count} landed country files lack required columns, such as {example.file_name} "
+                         f"({', '.join(example.missing_columns)}); all are listed in {reject_path}")
 
 
 def load_country_files(spark: SparkSession, files: DataFrame, lake: Lakehouse) -> str:
     """Parse landed files, land each batch, load bronze replacing only loaded batches."""
-    check_country_headers(files)
+    check_country_headers(files, f"{lake.root}/rejects/{COUNTRY_DATASET}-{uuid.uuid4().hex[:12]}")
     rows = parse_country_files(files)
-    landing = land_batches(rows, f"{lake.root}/landing/{COUNTRY_DATASET}")
-    landed = spark.read.parquet(landing).select(*BRONZE_COLUMNS)
+    landed = sinks.land_by_date(rows, f"{lake.root}/landing/{COUNTRY_DATASET}").select(*BRONZE_COLUMNS)
     table = lake.table("bronze", "country_iso_profiles")
     sinks.overwrite_partitions(landed, table, lake.path("bronze", "country_iso_profiles"),
                                "ingested_time", required=BRONZE_COLUMNS)
@@ -254,15 +246,13 @@ def country_batch_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     anti-joins on (iso2, batch pair, tuple) find states that differ; no set
     is ever collected.
     """
-    from pyspark.sql import Window
-
-    bronze = read_table(spark, base_dir, "country_bronze").filter(F.col("iso2").isNotNull())
-    batches = bronze.select("ingested_time").distinct()
+    rows = read_table(spark, base_dir, "country_bronze")
+    bronze = rows.filter(F.col("iso2").isNotNull())
+    batches = rows.select("ingested_time").distinct()
     # One row per batch: bounded by the number of loads, not by the data.
     order = Window.orderBy("ingested_time")
-    pairs = broadcast_if_small(
-        batches.select(F.col("ingested_time"), F.lag("ingested_time").over(order).alias("previous_ingested_time"))
-        .filter(F.col("previous_ingested_time").isNotNull()))
+    pairs = batches.select("ingested_time", F.lag("ingested_time").over(order).alias("previous_ingested_time")) \
+        .filter(F.col("previous_ingested_time").isNotNull())
     state = bronze.select("iso2", "ingested_time",
                           F.to_json(F.struct("country", "country_common", "iso3", "iso_num")).alias("t")).distinct()
     cur = state.join(pairs, "ingested_time")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layerkit.functions.keys import padded_code, record_hash
-from layerkit.functions.times import batch_date, utc
+from layerkit.functions.times import utc
 from layerkit.operators import numbering, sinks
 from layerkit.operators.sinks import Lakehouse
 from layerkit.plans import defaults
@@ -51,11 +51,7 @@ def currency_json_to_bronze(spark: SparkSession, base_dir: str) -> DataFrame:
     files = read_table(spark, base_dir, "currency_files")
     rejected_files(files).write.mode("overwrite").parquet(f"{lake.root}/rejected/{CURRENCY_DATASET}")
     rows = parse_currency_files(files)
-    landing = f"{lake.root}/landing/{CURRENCY_DATASET}"
-    (rows.withColumn("batch_date", batch_date("ingested_time"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_date").parquet(landing))
-    landed = spark.read.parquet(landing).select(*BRONZE_COLUMNS)
+    landed = sinks.land_by_date(rows, f"{lake.root}/landing/{CURRENCY_DATASET}").select(*BRONZE_COLUMNS)
     table = lake.table("bronze", "currency_profiles")
     sinks.overwrite_partitions(landed, table, lake.path("bronze", "currency_profiles"), "ingested_time",
                                required=BRONZE_COLUMNS)

@@ -11,7 +11,7 @@ from layerkit.functions.times import utc
 from layerkit.operators import history, sinks
 from layerkit.operators.sinks import Lakehouse
 from layerkit.plans import defaults
-from layerkit.sources.tables import read_table
+from layerkit.sources.tables import path_exists, read_table
 from layerkit.workspace import new_namespace, new_run_dir
 
 SOURCE_COLUMNS = ["customer_id", "email", "first_name", "datetime_updated"]
@@ -100,10 +100,7 @@ def customer_history_rebuild(spark: SparkSession, base_dir: str, state_dir: str
     # One row per snapshot date: the list of steps, not the data.
     dates = [r[0] for r in snaps.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
     ledger = f"{root}/ledger"
-    try:
-        applied = {r[0] for r in spark.read.parquet(ledger).collect()}
-    except Exception:  # no ledger yet: nothing applied
-        applied = set()
+    applied = {r[0] for r in spark.read.parquet(ledger).collect()} if path_exists(spark, ledger) else set()
     current_path = None
     for d in dates:
         if d in applied:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from layerkit.functions.text import strip_ws
 from layerkit.operators import cleaning
-from layerkit.operators.joins import broadcast_if_small
 from layerkit.sources.tables import read_table
 
 KEYS = ["file_date", "exchange"]
@@ -69,9 +68,9 @@ def listing_daily_diff(spark: SparkSession, base_dir: str) -> DataFrame:
 def sector_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     """Missing sectors predicted as the industry's most frequent sector.
 
-    Training counts are one row per (industry, sector); the learned table
-    has one row per industry and is broadcast after its size is checked, so
-    the rows of a large industry are never shuffled into one task.
+    Training counts are one row per (industry, sector); the learned table has
+    one row per industry. Spark broadcasts it if its measured size allows;
+    otherwise the adaptive skew join splits the rows of a large industry.
     """
     rows = listings(spark, base_dir)
     counts = rows.filter(F.col("sector").isNotNull() & F.col("industry").isNotNull()) \
@@ -80,7 +79,7 @@ def sector_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
         F.min_by("sector", F.struct((-F.col("n")).alias("neg_n"), F.col("sector"))).alias("predicted_sector"))
     targets = rows.filter(F.col("sector").isNull() & F.col("industry").isNotNull()) \
         .select(*KEYS, "symbol", "industry")
-    return targets.join(broadcast_if_small(learned), "industry", "left") \
+    return targets.join(learned, "industry", "left") \
         .select(*KEYS, "symbol", "industry", "predicted_sector")
 
 

@@ -12,11 +12,12 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layerkit.functions.text import strip_ws
 from layerkit.functions.times import MICROS_PER_DAY, batch_date, day_start_utc, local_date, utc
+from layerkit.functions.values import scrub_infinity_text
 from layerkit.operators import cleaning, ordered, sinks
 from layerkit.operators.sinks import Lakehouse
 from layerkit.sources import records
@@ -26,6 +27,8 @@ from layerkit.workspace import new_namespace, new_run_dir
 log = logging.getLogger(__name__)
 
 PROFILE_COLUMNS = ["symbol", "lookup_id", "record", "ingested_time"]
+# Payload fields that stay text even if all their values are digits.
+TEXT_FIELDS = ("zip",)
 
 
 def fetches(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -36,8 +39,8 @@ def scrub_infinities(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each distinct fetch's payload as a map with infinities set to NULL."""
     rows = records.unique_fetches(fetches(spark, base_dir).filter(F.col("payload").isNotNull())
                                   .select("fetch_id", "payload"))
-    rec = records.payload_record("payload")
-    return rows.filter(rec.isNotNull()).select("fetch_id", records.scrub_record(rec).alias("record"))
+    return rows.select("fetch_id", records.payload_record("payload", scrub=True).alias("record")) \
+        .filter(F.col("record").isNotNull())
 
 
 def lookup_with_retry_outcome(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,7 +57,7 @@ def profile_field_union(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ok_lookups(spark: SparkSession, base_dir: str) -> DataFrame:
     """OK lookups with their record (highest attempt's payload)."""
-    out = records.lookup_outcomes(fetches(spark, base_dir)).filter(F.col("status") == "OK")
+    out = records.lookup_outcomes(fetches(spark, base_dir), keep=["payload"]).filter(F.col("status") == "OK")
     return out.select("lookup_id", "symbol", "first_requested_at",
                       records.payload_record("payload").alias("record"))
 
@@ -64,16 +67,16 @@ def profile_wide_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The field list is discovered by one distributed aggregation and only
     the names (one per distinct key) reach the driver, sorted; a field is
-    typed ``double`` when every non-null value parses as a number.
+    typed ``double`` when every non-null value parses as a number, unless it
+    is one of ``TEXT_FIELDS``.
     """
     stats = records.field_statistics(fetches(spark, base_dir)).select("field", "all_numeric").collect()
     fields = sorted(((r.field, bool(r.all_numeric)) for r in stats), key=lambda t: t[0])
-    fields = [(f, n) for f, n in fields if f not in ("lookup_id", "first_requested_at")]
     if not any(f == "symbol" for f, _ in fields):
         fields = sorted([*fields, ("symbol", False)])
     ok = ok_lookups(spark, base_dir)
     with_symbol = ok.withColumn("record", records.with_symbol(F.col("record"), F.col("symbol")))
-    return records.wide_table(with_symbol, "record", fields, keep=["lookup_id", "first_requested_at"])
+    return records.wide_table(with_symbol, "record", fields, ["lookup_id", "first_requested_at"], TEXT_FIELDS)
 
 
 def top_looked_up_symbols(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
@@ -83,8 +86,6 @@ def top_looked_up_symbols(spark: SparkSession, base_dir: str, k: int = 20) -> Da
     per-symbol counts then aggregate partially before their shuffle, so a
     hot symbol costs one row per task. Ranking runs over one row per symbol.
     """
-    from pyspark.sql import Window
-
     rows = records.unique_fetches(fetches(spark, base_dir))
     per_pair = rows.groupBy(strip_ws("symbol").alias("symbol"), "lookup_id").agg(
         F.count("*").alias("attempts"),
@@ -118,6 +119,7 @@ def lookup_backoff_audit(spark: SparkSession, base_dir: str) -> DataFrame:
                        lambda acc, i: acc & (F.col("a")[i]["attempt"] == i + 1))
     pairs = F.sequence(F.lit(0), F.greatest(n - 2, F.lit(0)))
     early = F.exists(F.filter(pairs, lambda i: i + 1 < n), lambda i: (
+        F.col("a")[i + 1]["attempt"] == F.col("a")[i]["attempt"] + 1) & (
         F.unix_micros(F.col("a")[i + 1]["requested_at"]) - F.unix_micros(F.col("a")[i]["requested_at"])
         < F.pow(F.lit(2.0), F.col("a")[i]["attempt"] - 1) * 1_000_000))
     after_success = F.exists(F.filter(pairs, lambda i: i + 1 < n), lambda i: F.col("a")[i]["ok"])
@@ -148,19 +150,22 @@ def latest_profile_per_symbol(spark: SparkSession, base_dir: str) -> DataFrame:
 def profile_change_detect(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fields that changed since the same symbol's previous usable record.
 
-    The previous record comes from a day-bucketed ordered operator, so a
-    symbol with a large share of all lookups is spread over many tasks.
+    The previous lookup is found on narrow rows by a day-bucketed ordered
+    operator, so a symbol with a large share of all lookups is spread over many
+    tasks. Only then are the two records joined in, by lookup.
     """
-    ok = ok_lookups(spark, base_dir)
-    prev = ordered.previous_in_order(ok, ["symbol"], ["first_requested_at", "lookup_id"],
-                                     ["lookup_id", "record"], ordered.day_bucket("first_requested_at"))
-    pr = prev.filter(F.col("prev_lookup_id").isNotNull())
-    cur_r = F.map_filter("record", lambda k, v: k != "symbol")
-    old_r = F.map_filter("prev_record", lambda k, v: k != "symbol")
-    keys = F.array_distinct(F.concat(F.map_keys(cur_r), F.map_keys(old_r)))
-    changed = F.array_sort(F.filter(keys, lambda k: ~F.element_at(cur_r, k).eqNullSafe(F.element_at(old_r, k))))
-    return pr.select("symbol", "lookup_id", F.col("prev_lookup_id").alias("previous_lookup_id"),
-                     changed.alias("changed_fields")).filter(F.size("changed_fields") > 0)
+    ok = sinks.staged(ok_lookups(spark, base_dir), new_run_dir(spark, "usable_records"))
+    pairs = ordered.previous_in_order(ok.select("symbol", "first_requested_at", "lookup_id"), ["symbol"],
+                                      ["first_requested_at", "lookup_id"], ["lookup_id"],
+                                      ordered.day_bucket("first_requested_at")) \
+        .filter(F.col("prev_lookup_id").isNotNull()).drop("first_requested_at")
+    fields = ok.select("lookup_id", F.map_filter("record", lambda k, v: k != "symbol").alias("record"))
+    both = pairs.join(fields, "lookup_id").join(
+        fields.select(F.col("lookup_id").alias("prev_lookup_id"), F.col("record").alias("prev_record")), "prev_lookup_id")
+    keys = F.array_distinct(F.concat(F.map_keys("record"), F.map_keys("prev_record")))
+    changed = F.array_sort(F.filter(keys, lambda k: ~F.element_at("record", k).eqNullSafe(F.element_at("prev_record", k))))
+    return both.select("symbol", "lookup_id", F.col("prev_lookup_id").alias("previous_lookup_id"),
+                       changed.alias("changed_fields")).filter(F.size("changed_fields") > 0)
 
 
 def fetch_error_rates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -181,7 +186,7 @@ def lookups_before(spark: SparkSession, base_dir: str, cutoff) -> DataFrame:
 
 
 def attach_profiles(symbols: DataFrame, chosen: DataFrame, attempts: DataFrame, symbol_col: str = "symbol") -> DataFrame:
-    """Join each symbol row to its chosen lookup's outcome and payload record.
+    """Join each symbol row to its chosen lookup's outcome and payload.
 
     Attempts are first narrowed to the chosen lookups with a semi-join, so
     the outcome aggregation only shuffles attempts that can be used; the
@@ -189,10 +194,14 @@ def attach_profiles(symbols: DataFrame, chosen: DataFrame, attempts: DataFrame,
     its size is measured at run time.
     """
     wanted = attempts.join(chosen.select("lookup_id").distinct(), "lookup_id", "left_semi")
-    outcomes = records.lookup_outcomes(wanted)
-    j = symbols.join(chosen, symbol_col, "left").join(
+    outcomes = records.lookup_outcomes(wanted, keep=["error", "payload"])
+    return symbols.join(chosen, symbol_col, "left").join(
         outcomes.select("lookup_id", "status", "error", "payload"), "lookup_id", "left")
-    return j.withColumn("record", records.payload_record("payload"))
+
+
+def scrubbed_record() -> Column:
+    """The payload's record without infinities, under the symbol that was asked for."""
+    return records.with_symbol(records.payload_record("payload", scrub=True), scrub_infinity_text(F.col("symbol")))
 
 
 def log_dropped(df: DataFrame, label: str) -> None:
@@ -209,30 +218,21 @@ def _latest_date(rows: DataFrame, exchange: str) -> dt.date | None:
     return rows.filter(F.col("exchange") == exchange).agg(F.max("file_date")).first()[0]
 
 
-def screened_profiles(spark: SparkSession, base_dir: str, file_date: dt.date, batch_time: dt.datetime) -> DataFrame:
-    """Usable, scrubbed profiles of one day's screened NASDAQ listings.
+def screened_lookups(spark: SparkSession, base_dir: str, file_date: dt.date) -> DataFrame:
+    """One day's screened NASDAQ symbols, each with its lookup's status and payload.
 
-    Screening runs before any lookup is attached. Lookups that end as
-    NO_DATA, FILTERED or ERROR are logged and dropped.
+    Screening runs before any lookup is attached.
     """
     rows = read_table(spark, base_dir, "screener_rows").filter(
         (F.col("exchange") == "NASDAQ") & (F.col("file_date") == F.lit(file_date)))
     survivors = cleaning.screen_listings(rows, ())
     chosen = lookups_before(spark, base_dir, _end_of_day(file_date))
-    attached = attach_profiles(survivors, chosen, fetches(spark, base_dir))
-    usable = attached.filter(F.col("status") == "OK")
-    rec = records.scrub_record(records.with_symbol(F.col("record"), F.col("symbol")))
-    return usable.select("symbol", "lookup_id", rec.alias("record"),
-                         F.lit(utc(batch_time)).cast("timestamp").alias("ingested_time"))
+    return attach_profiles(survivors, chosen, fetches(spark, base_dir))
 
 
 def load_profiles(profiles: DataFrame, lake: Lakehouse, name: str) -> str:
     """Land a profile batch by date and load bronze, replacing only its partitions."""
-    landing = f"{lake.root}/landing/{name}"
-    (profiles.withColumn("batch_date", batch_date("ingested_time"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_date").parquet(landing))
-    landed = profiles.sparkSession.read.parquet(landing).drop("batch_date")
+    landed = sinks.land_by_date(profiles, f"{lake.root}/landing/{name}")
     table = lake.table("bronze", name)
     sinks.overwrite_partitions(landed.select(*profiles.columns), table, lake.path("bronze", name),
                                "ingested_time", required=profiles.columns)
@@ -242,9 +242,8 @@ def load_profiles(profiles: DataFrame, lake: Lakehouse, name: str) -> str:
 def land_typed(profiles_batch: DataFrame, path: str) -> list[tuple[str, bool]]:
     """Land a batch as a wide table: a column per payload field, numeric only
     when every non-null value of that field in the batch parses as a number."""
-    fields = [(f, n) for f, n in records.typed_fields(profiles_batch, "record")
-              if f not in ("lookup_id", "ingested_time")]
-    wide = records.wide_table(profiles_batch, "record", fields, keep=["lookup_id", "ingested_time"])
+    fields = records.typed_fields(profiles_batch, "record")
+    wide = records.wide_table(profiles_batch, "record", fields, ["lookup_id", "ingested_time"], TEXT_FIELDS)
     (wide.withColumn("batch_date", batch_date("ingested_time"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_date").parquet(path))
@@ -253,17 +252,19 @@ def land_typed(profiles_batch: DataFrame, path: str) -> list[tuple[str, bool]]:
 
 def screened_profiles_to_bronze(spark: SparkSession, base_dir: str, file_date: dt.date | None = None,
                                 batch_time: dt.datetime | None = None) -> DataFrame:
-    """Screen one NASDAQ listing day, attach usable profiles, load bronze."""
+    """Screen one NASDAQ listing day, attach usable profiles, load bronze.
+
+    Lookups that end as NO_DATA, FILTERED or ERROR are logged and dropped. The
+    attached rows are stored once; all later steps read them.
+    """
     day = file_date or _latest_date(read_table(spark, base_dir, "screener_rows"), "NASDAQ")
     t = utc(batch_time) if batch_time else dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc)
     lake = Lakehouse(spark, new_run_dir(spark, "screened_profiles_to_bronze"), new_namespace("lk"))
-    batch = screened_profiles(spark, base_dir, day, t)
+    attached = sinks.staged(screened_lookups(spark, base_dir, day), f"{lake.root}/staging/nasdaq_lookups")
+    batch = attached.filter(F.col("status") == "OK").select(
+        "symbol", "lookup_id", scrubbed_record().alias("record"), F.lit(t).cast("timestamp").alias("ingested_time"))
     land_typed(batch, f"{lake.root}/landing/nasdaq_profiles_typed")
     table = load_profiles(batch, lake, "nasdaq_profiles")
-    rows = read_table(spark, base_dir, "screener_rows").filter(
-        (F.col("exchange") == "NASDAQ") & (F.col("file_date") == F.lit(day)))
-    attached = attach_profiles(cleaning.screen_listings(rows, ()), lookups_before(spark, base_dir, _end_of_day(day)),
-                               fetches(spark, base_dir))
     log_dropped(attached.filter(F.col("status") != "OK"), "nasdaq screened profiles")
     return spark.table(table).select(*PROFILE_COLUMNS)
 
@@ -285,7 +286,8 @@ def exchange_profiles(spark: SparkSession, base_dir: str, exchange: str, file_da
     symbols = cleaning.clean_symbols(rows, drop)
     chosen = lookups_before(spark, base_dir, _end_of_day(file_date))
     attached = attach_profiles(symbols, chosen, fetches(spark, base_dir))
-    usable = attached.filter(F.col("lookup_id").isNotNull() & F.col("error").isNull())
+    usable = attached.filter(F.col("lookup_id").isNotNull() & F.col("error").isNull()) \
+        .withColumn("record", records.payload_record("payload")).filter(F.col("record").isNotNull())
     return usable.select(F.lit(exchange).alias("exchange"), "symbol", "lookup_id",
                          records.with_symbol(F.col("record"), F.col("symbol")).alias("record"),
                          F.lit(utc(batch_time)).cast("timestamp").alias("ingested_time"))
@@ -348,12 +350,11 @@ def replay_profiles(spark: SparkSession, base_dir: str, dates: DataFrame) -> Dat
     chosen = ordered.asof_max(probes, first, "symbol", "_cut", "requested_at", "lookup_id", "lookup_id",
                               ordered.day_bucket)
     picked = chosen.select("lookup_id").distinct()
-    outcomes = records.lookup_outcomes(fetches(spark, base_dir).join(picked, "lookup_id", "left_semi"))
+    outcomes = records.lookup_outcomes(fetches(spark, base_dir).join(picked, "lookup_id", "left_semi"), ["payload"])
     att = survivors.join(chosen.drop("_cut"), ["file_date", "symbol"], "left") \
         .join(outcomes.select("lookup_id", "status", "payload"), "lookup_id", "left")
     usable = att.filter(F.col("status") == "OK")
-    rec = records.scrub_record(records.with_symbol(records.payload_record("payload"), F.col("symbol")))
-    return usable.select("symbol", "lookup_id", rec.alias("record"), day_start_utc("file_date").alias("ingested_time"))
+    return usable.select("symbol", "lookup_id", scrubbed_record().alias("record"), day_start_utc("file_date").alias("ingested_time"))
 
 
 # ---- reference SQL (DuckDB) for the jobs above; tables are views by name -------------
@@ -371,9 +372,10 @@ g AS (SELECT lookup_id,
 o AS (SELECT *, CASE WHEN json_valid(l.p) AND json_type(l.p::JSON) = 'OBJECT' THEN l.p END AS obj FROM g)
 SELECT lookup_id, trim(l.s, {_WS}) AS symbol, attempts, first_requested_at,
        CASE WHEN l.e IS NOT NULL THEN 'ERROR'
-            WHEN obj IS NOT NULL AND len(json_keys(obj)) = 0 THEN 'NO_DATA'
+            WHEN l.p IS NULL OR trim(l.p) IN ('null', '{{}}', '[]', '""', '0', 'false') THEN 'NO_DATA'
+            WHEN obj IS NULL THEN 'ERROR'
             WHEN json_extract_string(obj, '$.marketCap') IS NULL
-                 OR (regexp_full_match(json_extract_string(obj, '$.marketCap'), {_NUMERIC})
+                 OR (json_type(obj, '$.marketCap') <> 'VARCHAR'
                      AND TRY_CAST(json_extract_string(obj, '$.marketCap') AS DOUBLE) = 0) THEN 'FILTERED'
             ELSE 'OK' END AS status
 FROM o
@@ -400,12 +402,12 @@ BACKOFF_AUDIT_SQL = """
 WITH f AS (SELECT DISTINCT ON (fetch_id) * FROM profile_fetches),
 o AS (SELECT lookup_id, attempt, requested_at, error,
              row_number() OVER w AS pos, count(*) OVER (PARTITION BY lookup_id) AS n,
-             lead(requested_at) OVER w AS next_at
+             lead(requested_at) OVER w AS next_at, lead(attempt) OVER w AS next_attempt
       FROM f WINDOW w AS (PARTITION BY lookup_id ORDER BY attempt, requested_at, error IS NULL)),
 p AS (SELECT lookup_id,
              max(n) > 3 AS too_many,
              bool_or(attempt <> pos) AS gap,
-             bool_or(next_at IS NOT NULL
+             bool_or(next_attempt = attempt + 1
                      AND epoch_us(next_at) - epoch_us(requested_at) < pow(2, attempt - 1) * 1000000) AS early,
              bool_or(next_at IS NOT NULL AND pos < n AND error IS NULL) AS after_success
       FROM o GROUP BY lookup_id)

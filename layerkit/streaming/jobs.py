@@ -84,7 +84,7 @@ def stream_profile_upserts(spark: SparkSession, source: str, state_dir: str, max
         attempts = read_batches(spark, log_root, schema)
         touched = batch.select(strip_ws("symbol").alias("symbol")).distinct()
         lookups = attempts.join(touched, strip_ws(attempts["symbol"]) == touched["symbol"], "left_semi")
-        out = records.lookup_outcomes(lookups).filter(F.col("status") == "OK").select(
+        out = records.lookup_outcomes(lookups, keep=["payload"]).filter(F.col("status") == "OK").select(
             "lookup_id", "symbol", "first_requested_at", records.payload_record("payload").alias("record"))
         fresh = latest_ok_per_symbol(out).withColumn("bucket", F.pmod(F.hash("symbol"), F.lit(PROFILE_BUCKETS)))
         buckets = touched.select(F.pmod(F.hash("symbol"), F.lit(PROFILE_BUCKETS)).alias("bucket")).distinct()

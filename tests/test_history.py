@@ -22,7 +22,6 @@ def rows(df):
 
 
 def test_worked_example(spark):
-    # Customers and addresses are made up for the test.
     src = spark.createDataFrame([
         (1, "new_email1@test.com", "Alice", ts("2024-02-01 10:00:00")),
         (2, "bob@test.com", "Bob", ts("2024-01-05 12:00:00")),
