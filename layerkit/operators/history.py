@@ -11,6 +11,8 @@ Two shapes are supported:
 
 - timestamped history (``valid_from``/``valid_to``/``is_current``/
   ``is_active``), merged from a full snapshot (:func:`scd2_merge`);
+- versions derived from repeated observations of the same keys
+  (:func:`versions`);
 - dated history (``effective_date``/``expiry_date``/``is_current``) on a
   composite key, merged from an incremental batch (:func:`scd2_dated`).
 """
@@ -138,6 +140,29 @@ def scd2_merge(dim: DataFrame, source: DataFrame, key: str = "customer_id",
     return kept.unionByName(inserted)
 
 
+def last_known(keys: Sequence[str], order: str, column: str) -> Column:
+    """The column's value, or where it is NULL the key's latest earlier value."""
+    so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.last(column, ignorenulls=True).over(so_far)
+
+
+def versions(states: DataFrame, keys: Sequence[str], start: str, compare: Sequence[Column], end: str,
+             current: str = "is_current") -> DataFrame:
+    """Collapse each key's run of equal states into one version, in one pass.
+
+    ``states`` has at most one row per key and ``start`` (a date or batch time),
+    so a key's window is bounded by the number of dates, however often the
+    key was seen. A version is the first row of its run; ``end`` is the next
+    version's start, NULL on the last one, which is also the current one.
+    States are equal if all ``compare`` columns are; NULL equals NULL.
+    """
+    by_start = Window.partitionBy(*keys).orderBy(start)
+    state = states.withColumn("_state", F.struct(*[c.alias(f"_{i}") for i, c in enumerate(compare)]))
+    first_of_run = state.withColumn("_changed", ~F.col("_state").eqNullSafe(F.lag("_state").over(by_start))) \
+        .filter("_changed").drop("_state", "_changed")
+    return first_of_run.withColumn(end, F.lead(start).over(by_start)).withColumn(current, F.col(end).isNull())
+
+
 def as_of(dim: DataFrame, instant) -> DataFrame:
     """Versions valid at ``instant``: ``valid_from <= A < valid_to`` (NULL is open)."""
     a = F.lit(instant)

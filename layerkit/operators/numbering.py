@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from layerkit.functions.keys import padded_code
+from layerkit.sources.tables import path_exists
 from layerkit.workspace import ensure_checkpoint_dir
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
@@ -57,6 +58,24 @@ def sequence_key(df: DataFrame, order: Sequence[Column], name: str = "seq_id", w
     return numbered.select(padded_code("_seq", width).alias(name), *df.columns)
 
 
+def text_keys(texts: DataFrame, path: str) -> DataFrame:
+    """Lasting integer keys of texts: ``text``, ``text_key``.
+
+    The table at ``path`` keeps the keys of earlier runs; texts that it lacks
+    are added to it with the next numbers, in text order. NULL gets no key.
+    """
+    spark = texts.sparkSession
+    new = texts.select(F.col(texts.columns[0]).alias("text")).filter("text is not null").distinct()
+    known = 0
+    if path_exists(spark, path):
+        stored = spark.read.parquet(path)
+        known = stored.agg(F.max("text_key")).first()[0] or 0
+        new = new.join(stored, "text", "left_anti")
+    numbered = dense_sequence(new, [F.col("text")], "_n")
+    numbered.select("text", (F.col("_n") + known).cast("int").alias("text_key")).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
 def unique_ids(df: DataFrame, name: str = "ID", start: int = 1000) -> DataFrame:
     """Add a unique 64-bit id at or above ``start``; not contiguous.
 

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layerkit.functions.keys import padded_code, record_hash
+from layerkit.functions.text import strip_ws
 from layerkit.functions.times import batch_date, utc
-from layerkit.operators import cleaning, numbering, sinks
+from layerkit.operators import cleaning, history, numbering, sinks
 from layerkit.operators.sinks import Lakehouse
 from layerkit.plans import defaults
 from layerkit.sources import csv_text
@@ -29,6 +30,7 @@ COUNTRY_FILE_PREFIX = "country_iso_profiles_"
 BRONZE_COLUMNS = ["country", "country_common", "iso2", "iso3", "iso_num", "ingested_time"]
 SILVER_COLUMNS = ["COUNTRY_KEY", "COUNTRY_NAME", "COUNTRY_FULL_NAME", "COUNTRY_ISO_CODE_2",
                   "COUNTRY_ISO_CODE_3", "COUNTRY_NUM_CODE", "INGESTED_TIME"]
+COUNTRY_DIMENSION_COLUMNS = [*SILVER_COLUMNS[:-1], "EFFECTIVE_DATE", "EXPIRY_DATE", "IS_CURRENT"]
 BRONZE_DDL = ("country string, country_common string, iso2 string, iso3 string, iso_num bigint, "
               "ingested_time timestamp")
 
@@ -139,6 +141,39 @@ def country_silver_to_gold(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.table(gold).select(*SILVER_COLUMNS)
 
 
+def country_versions(bronze: DataFrame) -> DataFrame:
+    """One version per country and period of unchanged attributes.
+
+    A country is its exact two-letter code. Of several rows in a batch the
+    smallest counts (NULLs last). A NULL attribute keeps its last known value.
+    Letter case and surrounding white space make no new version, and neither
+    does a batch that lacks the country.
+    """
+    attributes = ["country", "country_common", "iso3", "iso_num"]
+    nulls_last = [part for a in attributes for part in (F.col(a).isNull().alias(f"no_{a}"), F.col(a))]
+    states = bronze.filter(F.col("iso2").isNotNull()).groupBy("iso2", "ingested_time") \
+        .agg(F.min(F.struct(*nulls_last)).alias("row")).select("iso2", "ingested_time", "row.*")
+    filled = states.select("iso2", "ingested_time",
+                           *[history.last_known(["iso2"], "ingested_time", a).alias(a) for a in attributes])
+    compare = [F.lower(strip_ws(a)) for a in attributes[:3]] + [F.col("iso_num")]
+    return history.versions(filled, ["iso2"], "ingested_time", compare, "EXPIRY_DATE", "IS_CURRENT")
+
+
+def country_dimension_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the type-2 country dimension from all bronze batches and write its table.
+
+    Rows without a two-letter code are set aside in a rejects folder.
+    """
+    lake = _lake(spark, "country_dimension_history")
+    bronze = read_table(spark, base_dir, "country_bronze").select(*BRONZE_COLUMNS)
+    bronze.filter(F.col("iso2").isNull()).write.parquet(f"{lake.root}/rejects/country_dimension")
+    named = country_versions(bronze).withColumn("COUNTRY_KEY", padded_code("iso_num")) \
+        .withColumnsRenamed(cleaning.SILVER_COUNTRY_NAMES | {"ingested_time": "EFFECTIVE_DATE"})
+    table = lake.table("gold", "dim_country")
+    sinks.replace_table(named.select(*COUNTRY_DIMENSION_COLUMNS), table, lake.path("gold", "dim_country"))
+    return spark.table(table)
+
+
 # ---- column-level steps ----------------------------------------------------------
 
 def dedup_country_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -367,6 +402,8 @@ _PADDED_ISO_NUM = ("CASE WHEN iso_num IS NULL THEN NULL "
                    "WHEN length(CAST(abs(iso_num) AS VARCHAR)) < 4 THEN lpad(CAST(abs(iso_num) AS VARCHAR), 4, '0') "
                    "ELSE CAST(abs(iso_num) AS VARCHAR) END")
 
+_WS = "chr(32) || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)"
+
 DISTINCT_COUNTRY_ROWS_SQL = """
 SELECT DISTINCT country, country_common, iso2, iso3, iso_num, ingested_time FROM country_bronze
 """
@@ -433,6 +470,24 @@ SELECT iso2, coalesce(iso3_values, []::VARCHAR[]) AS iso3_values,
 FROM a WHERE len(coalesce(iso3_values, [])) > 1 OR len(coalesce(iso_num_values, [])) > 1
 """
 
+COUNTRY_DIMENSION_SQL = f"""
+WITH one AS (SELECT iso2, ingested_time, country, country_common, iso3, iso_num FROM country_bronze WHERE iso2 IS NOT NULL
+             QUALIFY row_number() OVER (PARTITION BY iso2, ingested_time ORDER BY country NULLS LAST,
+                                        country_common NULLS LAST, iso3 NULLS LAST, iso_num NULLS LAST) = 1),
+filled AS (SELECT iso2, ingested_time, last_value(country IGNORE NULLS) OVER w AS country,
+                  last_value(country_common IGNORE NULLS) OVER w AS country_common,
+                  last_value(iso3 IGNORE NULLS) OVER w AS iso3, last_value(iso_num IGNORE NULLS) OVER w AS iso_num
+           FROM one WINDOW w AS (PARTITION BY iso2 ORDER BY ingested_time)),
+plain AS (SELECT *, row_number() OVER (PARTITION BY iso2 ORDER BY ingested_time) AS n, lower(trim(country, {_WS})) AS a,
+                 lower(trim(country_common, {_WS})) AS b, lower(trim(iso3, {_WS})) AS c FROM filled),
+kept AS (SELECT p.* FROM plain p LEFT JOIN plain q ON q.iso2 = p.iso2 AND q.n = p.n - 1
+         WHERE p.n = 1 OR p.a IS DISTINCT FROM q.a OR p.b IS DISTINCT FROM q.b OR p.c IS DISTINCT FROM q.c
+            OR p.iso_num IS DISTINCT FROM q.iso_num)
+SELECT {_PADDED_ISO_NUM} AS COUNTRY_KEY, country, country_common, iso2, iso3, iso_num, ingested_time,
+       lead(ingested_time) OVER w, lead(ingested_time) OVER w IS NULL
+FROM kept WINDOW w AS (PARTITION BY iso2 ORDER BY ingested_time)
+"""
+
 COUNTRY_BATCH_DRIFT_SQL = """
 WITH b AS (SELECT ingested_time, lag(ingested_time) OVER (ORDER BY ingested_time) AS previous_ingested_time
            FROM (SELECT DISTINCT ingested_time FROM country_bronze)),

@@ -83,7 +83,8 @@ def with_attempt_status(fetches: DataFrame) -> DataFrame:
     ERROR when it has an error or a payload that is no JSON object; NO_DATA
     when the payload is missing or holds nothing (null, false, 0, or an empty
     string, list or object); FILTERED when ``marketCap`` is missing, null or
-    the number zero; else OK. Only ``marketCap`` is taken out of the payload.
+    the number zero; else OK. Only ``marketCap`` is taken out of the payload,
+    as the text column ``market_cap``.
     """
     text = F.btrim("payload", F.lit(WHITESPACE))
     parsed = F.from_json("payload", "marketCap string, _broken string", {"columnNameOfCorruptRecord": "_broken"})
@@ -96,7 +97,7 @@ def with_attempt_status(fetches: DataFrame) -> DataFrame:
         .when(~text.startswith("{") | ~text.endswith("}") | F.col("_parsed._broken").isNotNull(), "ERROR")
         .when(cap.isNull(), "FILTERED")
         .when(zero, F.when(is_number, "FILTERED").otherwise("OK"))
-        .otherwise("OK"))).drop("_parsed")
+        .otherwise("OK"))).withColumn("market_cap", cap).drop("_parsed")
 
 
 def lookup_outcomes(fetches: DataFrame, keep: Iterable[str] = ()) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from layerkit.plans import companies, country, currency, customers, listings, profiles
+from layerkit.plans import companies, country, currency, customers, listing_facts, listings, profiles
 
 from compare import assert_same, duck
 
@@ -22,6 +22,7 @@ CASES = [
     (country.require_columns, country.ALL_BRONZE_ROWS_SQL),
     (country.country_code_conflicts, country.COUNTRY_CODE_CONFLICTS_SQL),
     (country.country_batch_drift, country.COUNTRY_BATCH_DRIFT_SQL),
+    (country.country_dimension_history, country.COUNTRY_DIMENSION_SQL),
     (country.append_batch, country.APPENDED_TWICE_SQL),
     (country.replace_table_batch, country.REPLACED_BATCH_SQL),
     (country.land_csv_export, country.LATEST_BATCH_ROWS_SQL),
@@ -39,6 +40,7 @@ CASES = [
     (listings.listing_daily_diff, listings.LISTING_DAILY_DIFF_SQL),
     (listings.sector_backfill, listings.SECTOR_BACKFILL_SQL),
     (listings.sector_market_cap, listings.SECTOR_MARKET_CAP_SQL),
+    (listing_facts.listing_fact_load, listing_facts.LISTING_FACTS_SQL),
     (profiles.lookup_with_retry_outcome, profiles.LOOKUP_OUTCOMES_SQL),
     (profiles.top_looked_up_symbols, profiles.TOP_LOOKED_UP_SQL),
     (profiles.fetch_error_rates, profiles.FETCH_ERROR_RATES_SQL),
