@@ -33,12 +33,16 @@ def _character_values(kind: str) -> np.ndarray:
 
     ``spaced``: words end at ASCII white space and A-Z equal a-z.
     ``alphanumeric``: words are runs of letters and digits in any case.
+    ``terms``: ASCII other than letters and digits separates, and A-Z equal a-z.
     """
     folded = np.arange(0x110000, dtype=np.uint64)
     if kind == "spaced":
         folded[0x41:0x5B] += np.uint64(0x20)
         separator = np.zeros(len(folded), dtype=bool)
         separator[list(_SPACES)] = True
+    elif kind == "terms":
+        folded[0x41:0x5B] += np.uint64(0x20)
+        separator = np.array([i < 0x80 and not chr(i).isalnum() for i in range(len(folded))])
     elif kind == "alphanumeric":
         chars = [chr(i) for i in range(len(folded))]
         separator = ~np.fromiter((c.isalnum() for c in chars), bool, len(chars))
