@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layerkit.llm.storage import saved
+from layerkit.llm.storage import discard, stored
 
 
-def _point_to_least(edges: DataFrame, towards_larger: bool) -> DataFrame:
+def _point_to_least(edges: DataFrame, towards_larger: bool) -> tuple[DataFrame, str]:
     """One star operation: connect neighbours of each node to the least node around it.
 
     The least neighbour is a partial aggregate, and it is stored before it is
     joined back, so that the edges of a hub can be split over many tasks.
     """
-    least = saved(edges.groupBy("a").agg(F.min("b").alias("low")), "least-neighbours")
+    least, least_path = stored(edges.groupBy("a").agg(F.min("b").alias("low")), "least-neighbours")
     joined = edges.join(least, "a")
     if towards_larger:
         low = F.least("low", "a")
@@ -23,7 +23,9 @@ def _point_to_least(edges: DataFrame, towards_larger: bool) -> DataFrame:
         moved = joined.select(F.explode(F.array(F.struct("a", F.col("low").alias("b")),
                                                 F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e")
                               ).select("e.a", "e.b")
-    return saved(moved.where("a != b").distinct(), "stars")
+    stars = stored(moved.where("a != b").distinct(), "stars")
+    discard(edges.sparkSession, least_path)
+    return stars
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -31,10 +33,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Returns (node, component) for nodes that have a link to another node. Self
     links and repeated links change nothing. Takes about log(n) rounds, each
-    over a shrinking or equal number of edges.
+    over a shrinking or equal number of edges; a round's tables are removed once
+    the next one's are stored.
     """
-    edges = saved(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(),
-                  "links")
+    spark = edges.sparkSession
+    edges, path = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(),
+                         "links")
     state = None
     while True:
         seen = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -43,4 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
         state = seen
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        edges = _point_to_least(_point_to_least(both, True), False)
+        larger, larger_path = _point_to_least(both, True)
+        edges, next_path = _point_to_least(larger, False)
+        discard(spark, path, larger_path)
+        path = next_path

@@ -6,42 +6,27 @@ as one register on an exponential scale, so registers of a union are the
 maxima of the registers, and similar sets share most of them. Runs of three
 registers form bands; documents that share a band are candidates.
 
-1. One pass over the texts yields set size, set digest and band keys.
-   Exact copies share a digest and are one class from here on.
-2. Candidate classes are joined to the least class of each shared band, and
-   connected components over these edges give clusters that hold every link.
-3. The sets of clustered classes only are compared, in blocks of bounded size:
-   a joint likelihood of the registers rules pairs out, an exact count over the
-   full sets confirms the rest, and pairs already connected are skipped.
-4. Components of confirmed links are the groups.
+The documents of a cluster of candidates are compared by a joint likelihood of their
+registers, which rules pairs out; an exact count over the full sets confirms the rest.
 
 At similarity 0.8 a link fails to share any of 20 bands with probability 6e-7.
-A cluster is compared in blocks spread over tasks; work there grows with the
-square of the number of different texts in the cluster, never of its copies.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerkit.llm.components import connected_components
-from layerkit.llm.storage import saved
-from layerkit.llm.text_hashing import mix64, shingle_sets
+from layerkit.llm.set_groups import BAND_WIDTH, Cell, band_keys, similarity_groups
+from layerkit.llm.text_hashing import mix64
 from layerkit.sources.tables import read_table
 
 BANDS = 20
-BAND_WIDTH = 3
 REGISTERS = BANDS * BAND_WIDTH
 SCALE_BASE = 1.001
 RATE = 20.0
 TOP_REGISTER = 65535
-BLOCK = 64
 # A pair is ruled out when the likelihood puts its similarity this far below the wanted one (about five deviations).
 ESTIMATE_SLACK = 0.26
 
@@ -57,11 +42,8 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     return np.clip(levels, 0, TOP_REGISTER).astype(np.uint16)
 
 
-def _band_keys(regs: np.ndarray) -> np.ndarray:
-    keys = np.arange(BANDS, dtype=np.uint64)
-    for column in regs.reshape(BANDS, BAND_WIDTH).T:
-        keys = mix64(keys * np.uint64(0x100000001B3) + column)
-    return keys.view(np.int64)
+def register_bands(shingles: np.ndarray) -> np.ndarray:
+    return band_keys(registers(shingles))
 
 
 def surely_below(equal: np.ndarray, above: np.ndarray, below: np.ndarray, size_a: np.ndarray, size_b: np.ndarray,
@@ -83,137 +65,30 @@ def surely_below(equal: np.ndarray, above: np.ndarray, below: np.ndarray, size_a
     return above * dp / p + below * dq / q - equal * (dp + dq) / (1 - p - q) < 0
 
 
-def _sketch(width: int, kind: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sizes, digests, bands = [], [], []
-            for shingles in shingle_sets(batch["text"].tolist(), width, kind):
-                sizes.append(len(shingles))
-                digests.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
-                bands.append(_band_keys(registers(shingles)) if len(shingles) else None)
-            yield pd.DataFrame({"id": batch["id"], "text_key": batch["text_key"], "n_shingles": sizes,
-                                "digest": digests, "bands": bands})
-    return run
-
-
-def _sets(width: int, kind: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = list(shingle_sets(batch["text"].tolist(), width, kind))
-            yield pd.DataFrame({"cluster": batch["cluster"], "n_blocks": batch["n_blocks"], "digest": batch["digest"],
-                                "shingles": [s.tobytes() for s in sets],
-                                "registers": [registers(s).tobytes() for s in sets]})
-    return run
-
-
-def _confirm(group: pd.DataFrame, percent: int) -> list[tuple[bytes, bytes]]:
-    """Links that connect the similar sets of one group of at most two blocks."""
-    sets = [np.frombuffer(s, dtype=np.uint64) for s in group["shingles"]]
-    regs = np.stack([np.frombuffer(r, dtype=np.uint16) for r in group["registers"]])
-    digests, block = group["digest"].tolist(), group["own_block"].to_numpy()
-    sizes = np.array([len(s) for s in sets], dtype=np.float64)
-    one, two = np.triu_indices(len(sets), 1)
-    across = block[one] != block[two] if len(set(block)) > 1 else np.ones(len(one), dtype=bool)
-    fits = 100 * np.minimum(sizes[one], sizes[two]) >= percent * np.maximum(sizes[one], sizes[two])
-    one, two = one[across & fits], two[across & fits]
-    equal = (regs[one] == regs[two]).sum(axis=1)
-    above = (regs[one] > regs[two]).sum(axis=1)
-    possible = ~surely_below(equal, above, REGISTERS - equal - above, sizes[one], sizes[two],
-                             percent / 100 - ESTIMATE_SLACK)
-    one, two, equal = one[possible], two[possible], equal[possible]
-    parent = list(range(len(sets)))
-
-    def root(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = parent[parent[i]]
-            i = parent[i]
-        return i
-
-    links = []
-    for k in np.argsort(-equal, kind="stable"):
-        a, b = int(one[k]), int(two[k])
-        if root(a) == root(b):
-            continue
-        shared = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
-        if 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared):
-            parent[root(a)] = root(b)
-            links.append((digests[a], digests[b]))
-    return links
-
-
-def _compare(percent: int):
-    """Confirm links group by group over rows sorted by group."""
-    keys = ["cluster", "low_block", "high_block"]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest = None
-        for batch in batches:
-            rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            last = (rows[keys] == rows[keys].iloc[-1]).all(axis=1)
-            rest, done = rows[last], rows[~last]
-            links = [link for _, group in done.groupby(keys, sort=False) for link in _confirm(group, percent)]
-            yield pd.DataFrame(links, columns=["a", "b"])
-        if rest is not None:
-            yield pd.DataFrame(_confirm(rest, percent), columns=["a", "b"])
-    return run
+def link_by_registers(cell: Cell) -> None:
+    """Link the similar sets of a cell: the registers rule pairs out, the full sets confirm the rest."""
+    regs = np.stack([registers(s) for s in cell.sets])
+    sizes = np.array([len(s) for s in cell.sets], dtype=np.float64)
+    for a in cell.second:
+        others = cell.first[cell.first > a] if cell.first is cell.second else cell.first
+        others = others[cell.groups[others] != cell.groups[a]]
+        fits = 100 * np.minimum(sizes[others], sizes[a]) >= cell.percent * np.maximum(sizes[others], sizes[a])
+        others = others[fits]
+        equal = (regs[others] == regs[a]).sum(axis=1)
+        above = (regs[others] > regs[a]).sum(axis=1)
+        possible = ~surely_below(equal, above, REGISTERS - equal - above, sizes[others], sizes[a],
+                                 cell.percent / 100 - ESTIMATE_SLACK)
+        for b in others[possible][np.argsort(-equal[possible], kind="stable")]:
+            cell.link_if_similar(a, b)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
-                    percent: int = 80, kind: str = "spaced") -> DataFrame:
+                    percent: int = 80, **options) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
-    Returns one row per input row: ``id``, ``text_key`` (a hash of the text),
-    ``n_shingles``, ``component_id`` (the least id in its group) and ``keeper``
-    (true for the row, or identical repeated rows, that stands for the group).
-    A text shorter than a shingle counts as one shingle. Null texts and texts
-    without words have an empty set, belong to no group and keep their own id.
-    Null ids sort first; a group whose least id is null has a null component.
+    See :func:`similarity_groups` for the columns, and for null, empty and repeated rows.
     """
-    source = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("text_key"),
-                         F.col(text_col).alias("text"))
-    id_type = source.schema["id"].dataType.simpleString()
-    sketches = saved(source.mapInPandas(
-        _sketch(width, kind), f"id {id_type}, text_key long, n_shingles long, digest binary, bands array<long>"),
-        "set-sketches")
-    filled = sketches.where("digest is not null")
-    classes = saved(filled.groupBy("digest").agg(F.min(F.struct("id", "text_key")).alias("first")), "text-classes")
-
-    banded = filled.select("digest", F.explode("bands").alias("band"))
-    shared = saved(banded.groupBy("band").agg(F.min("digest").alias("low"), F.max("digest").alias("high"))
-                   .where("low != high").select("band", "low"), "shared-bands")
-    candidates = banded.join(shared, "band").select(F.col("digest").alias("a"), F.col("low").alias("b"))
-    clusters = connected_components(candidates)
-
-    blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n_blocks"))
-    members = saved(clusters.join(saved(blocks, "cluster-sizes"), "component")
-                    .join(classes, clusters["node"] == classes["digest"])
-                    .select(F.col("component").alias("cluster"), "n_blocks", "digest",
-                            F.col("first.id").alias("first_id"), F.col("first.text_key").alias("first_key")), "members")
-    texts = source.join(members, source["id"].eqNullSafe(members["first_id"]) & (source["text_key"] == members["first_key"]))
-    # Repeated rows of a first document all meet its class here; one of them stands for it.
-    texts = texts.groupBy("digest").agg(*[F.first(c).alias(c) for c in ("cluster", "n_blocks", "text")])
-    sets = texts.select("cluster", "n_blocks", "digest", "text").mapInPandas(
-        _sets(width, kind), "cluster binary, n_blocks int, digest binary, shingles binary, registers binary")
-    own = F.pmod(F.xxhash64("digest"), "n_blocks").cast("int")
-    groups = (sets.withColumn("own_block", own)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-              .withColumn("low_block", F.least("own_block", "other"))
-              .withColumn("high_block", F.greatest("own_block", "other")).drop("other", "n_blocks"))
-    keys = ["cluster", "low_block", "high_block"]
-    links = groups.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(_compare(percent), "a binary, b binary")
-
-    linked = connected_components(links)
-    named = linked.join(classes, linked["node"] == classes["digest"]).select("digest", "component", "first")
-    named = saved(named, "linked-classes")
-    least = named.groupBy("component").agg(F.min("first").alias("group_first"))
-    grouped = named.join(saved(least, "groups"), "component").select("digest", "group_first")
-    labels = saved(classes.join(grouped, "digest", "left")
-                   .select("digest", F.coalesce("group_first", "first").alias("group_first")), "class-groups")
-    is_first = F.col("group_first.id").eqNullSafe(F.col("id")) & (F.col("group_first.text_key") == F.col("text_key"))
-    empty = F.col("digest").isNull()
-    return sketches.drop("bands").join(labels, "digest", "left").select(
-        "id", "text_key", "n_shingles", F.when(empty, F.col("id")).otherwise(F.col("group_first.id")).alias("component_id"),
-        (empty | is_first).alias("keeper"))
+    return similarity_groups(docs, register_bands, link_by_registers, id_col, text_col, width, percent, **options)
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,

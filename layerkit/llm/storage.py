@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from layerkit.workspace import new_run_dir
 
 
-def saved(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as Parquet to the shared folder and read it back.
+def stored(df: DataFrame, label: str) -> tuple[DataFrame, str]:
+    """Write ``df`` as Parquet to a new folder in the shared one; return what reads it, and the folder.
 
     Later steps then start from files that outlive any executor, and large
     join inputs become plain scans whose skewed keys Spark can split.
     """
     path = new_run_dir(df.sparkSession, label)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """Like :func:`stored`, for tables that are kept."""
+    return stored(df, label)[0]
+
+
+def discard(spark: SparkSession, *paths: str) -> None:
+    """Remove folders that :func:`stored` made in this run, once nothing reads them any more."""
+    for path in paths:
+        where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
