@@ -97,6 +97,28 @@ def sector_market_cap(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max("market_cap").alias("max_cap"))
 
 
+def sector_index_levels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A chained, capitalisation-weighted index per sector over all listing dates, 100 on its first date.
+
+    From one of the sector's dates to the next, the level moves with the total
+    capitalisation of the shares that are in the sector on both, so shares that
+    join or leave do not move it. Shares meet their previous value by equality;
+    only one row per sector and date is chained in order.
+    """
+    rows = screened_with_values(listings(spark, base_dir)).filter(F.col("market_cap") < float("inf"))
+    shares = rows.groupBy(*KEYS, "symbol").agg(F.min(F.struct((-F.col("market_cap")).alias("minus_cap"), "sector")).alias("best")) \
+        .select(*KEYS, "symbol", "best.sector", (-F.col("best.minus_cap")).alias("cap"))
+    in_order = Window.partitionBy("sector").orderBy("file_date")
+    dates = shares.groupBy("sector", "file_date").agg(F.count("*").alias("shares")) \
+        .withColumn("previous_date", F.lag("file_date").over(in_order))
+    before = shares.select("exchange", "symbol", "sector", F.col("file_date").alias("previous_date"), F.col("cap").alias("previous_cap"))
+    moves = shares.join(dates.drop("shares"), ["sector", "file_date"]).join(before, ["exchange", "symbol", "sector", "previous_date"]) \
+        .groupBy("sector", "file_date").agg(F.count("*").alias("carried"), (F.sum("cap") / F.sum("previous_cap")).alias("move"))
+    chained = dates.join(moves, ["sector", "file_date"], "left")
+    level = 100 * F.product(F.coalesce("move", F.lit(1.0))).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return chained.select("sector", "file_date", level.alias("level"), "shares", F.coalesce("carried", F.lit(0)).alias("carried"))
+
+
 # Relative standard deviation of the distinct-count sketch: 1% keeps the
 # estimate well inside a 5% error bound.
 DISTINCT_RSD = 0.01
@@ -195,6 +217,20 @@ FROM (SELECT DISTINCT file_date, exchange, {_TRIMMED} AS symbol, sector, market_
 GROUP BY file_date, sector
 """
 
+SECTOR_INDEX_SQL = f"""
+WITH s AS (SELECT exchange, {_TRIMMED} AS symbol, file_date, sector, market_cap AS cap FROM screener_rows
+           WHERE {_PASSES} AND NOT isinf(market_cap)
+           QUALIFY row_number() OVER (PARTITION BY exchange, {_TRIMMED}, file_date ORDER BY market_cap DESC, sector) = 1),
+d AS (SELECT sector, file_date, count(*) AS shares, lag(file_date) OVER (PARTITION BY sector ORDER BY file_date) AS prev
+      FROM s GROUP BY sector, file_date),
+m AS (SELECT d.sector, d.file_date, any_value(d.shares) AS shares, count(p.cap) AS carried,
+             coalesce(sum(n.cap) FILTER (WHERE p.cap IS NOT NULL) / sum(p.cap), 1) AS move
+      FROM d JOIN s n ON n.sector = d.sector AND n.file_date = d.file_date
+      LEFT JOIN s p ON p.sector = d.sector AND p.file_date = d.prev AND p.symbol = n.symbol AND p.exchange = n.exchange
+      GROUP BY d.sector, d.file_date)
+SELECT sector, file_date, 100 * product(move) OVER (PARTITION BY sector ORDER BY file_date) AS level, shares, carried FROM m
+"""
+
 LISTING_STREAM_COUNTS_SQL = f"""
 SELECT file_date, exchange, count(*) AS rows,
        count(DISTINCT CASE WHEN {_TRIMMED} <> '' THEN {_TRIMMED} END) AS symbols

@@ -39,6 +39,7 @@ CASES = [
     (listings.screen_funnel_counts, listings.SCREEN_FUNNEL_SQL),
     (listings.listing_daily_diff, listings.LISTING_DAILY_DIFF_SQL),
     (listings.sector_backfill, listings.SECTOR_BACKFILL_SQL),
+    (listings.sector_index_levels, listings.SECTOR_INDEX_SQL),
     (listings.sector_market_cap, listings.SECTOR_MARKET_CAP_SQL),
     (listing_facts.listing_fact_load, listing_facts.LISTING_FACTS_SQL),
     (profiles.lookup_with_retry_outcome, profiles.LOOKUP_OUTCOMES_SQL),
