@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from layerkit.plans import companies, country, currency, customers, listing_facts, listings, profiles
+from layerkit.plans import companies, country, currency, customer_feed, customers, listing_facts, listings, profiles
 
 from compare import assert_same, duck
 
@@ -51,6 +51,7 @@ CASES = [
     (customers.soft_delete_missing, customers.SOFT_DELETED_CUSTOMERS_SQL),
     (customers.stage_scd2_source, customers.STAGED_MERGE_SOURCE_SQL),
     (customers.customer_scd2_merge, customers.CUSTOMER_MERGE_SQL),
+    (customer_feed.customer_change_feed, customer_feed.CUSTOMER_CHANGES_SQL),
     (customers.cosmetic_email_changes, customers.COSMETIC_EMAIL_SQL),
     (customers.scd2_integrity_report, customers.INTEGRITY_ISSUES_SQL),
     (customers.customer_as_of, customers.CUSTOMER_AS_OF_SQL),
