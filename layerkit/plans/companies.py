@@ -152,19 +152,26 @@ def match_companies(profiles: DataFrame, companies: DataFrame) -> DataFrame:
     return identified.join(best, "identity").select(*profiles.columns, "best.*")
 
 
+def identified_lookups(lookups: DataFrame, *keep: str) -> DataFrame:
+    """What the record of each lookup says about the company, in comparable form."""
+    record = F.col("record")
+    return lookups.select(*keep, *identity_columns([record["longName"], record["shortName"]], record["phone"], record["website"]))
+
+
+def identified_companies(companies: DataFrame, *keep: str) -> DataFrame:
+    """Names, phone and website of dimension rows, in comparable form."""
+    return companies.select(*keep, *identity_columns([F.col("company_fullname"), F.col("company_shortname")],
+                                                     F.col("phone"), F.col("website")))
+
+
 def company_entity_matching(spark: SparkSession, base_dir: str) -> DataFrame:
     """Match usable profile records to current companies by name, phone and website.
 
     ``symbol_agrees`` tells whether the company also has the profile's symbol.
     """
-    record = F.col("record")
-    profiles = ok_lookups(spark, base_dir).select(
-        "lookup_id", "symbol", strip_ws(record["symbol"]).alias("payload_symbol"),
-        *identity_columns([record["longName"], record["shortName"]], record["phone"], record["website"]))
-    companies = dimension(spark, base_dir).filter("is_current").select(
-        "company_key", "company_symbol",
-        *identity_columns([F.col("company_fullname"), F.col("company_shortname")], F.col("phone"), F.col("website")))
-    return match_companies(profiles, companies).select(
+    lookups = ok_lookups(spark, base_dir).withColumn("payload_symbol", strip_ws(F.col("record")["symbol"]))
+    companies = identified_companies(dimension(spark, base_dir).filter("is_current"), "company_key", "company_symbol")
+    return match_companies(identified_lookups(lookups, "lookup_id", "symbol", "payload_symbol"), companies).select(
         "lookup_id", "symbol", "payload_symbol", "company_key", "company_symbol", "score", "matched_on",
         (F.col("company_symbol") == F.col("symbol")).alias("symbol_agrees"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerkit.operators.similarity import similar_texts
-from layerkit.plans.companies import dimension, identity_columns
+from layerkit.plans.companies import dimension, identified_companies, identity_columns
 from layerkit.sources.tables import read_table
 
 
@@ -36,11 +36,12 @@ def link_companies(partners: DataFrame, companies: DataFrame) -> DataFrame:
     return partners.select("profile_id").join(best, "profile_id", "left").select("profile_id", "best.*")
 
 
+def identified_partners(partners: DataFrame) -> DataFrame:
+    """Names, phone and website of partner records, in comparable form."""
+    return partners.select("profile_id", *identity_columns([F.col("short_name"), F.col("long_name")], F.col("phone"), F.col("website")))
+
+
 def partner_company_links(spark: SparkSession, base_dir: str) -> DataFrame:
     """Link every partner record to the current company with the most similar name."""
-    def identified(rows: DataFrame, key: str, *names: str) -> DataFrame:
-        return rows.select(key, *identity_columns([F.col(n) for n in names], F.col("phone"), F.col("website")))
-
-    return link_companies(
-        identified(read_table(spark, base_dir, "partner_profiles"), "profile_id", "short_name", "long_name"),
-        identified(dimension(spark, base_dir).filter("is_current"), "company_key", "company_shortname", "company_fullname"))
+    return link_companies(identified_partners(read_table(spark, base_dir, "partner_profiles")),
+                          identified_companies(dimension(spark, base_dir).filter("is_current"), "company_key"))

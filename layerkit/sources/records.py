@@ -66,6 +66,12 @@ def payload_record(payload: Column | str, scrub: bool = False) -> Column:
                        lambda r: F.transform_values(_last_of_each_key(r), lambda k, v: plain(v)))[0]
 
 
+def text_fields(payload: str, fields: Iterable[str]) -> list[Column]:
+    """The given top-level fields of a JSON object where they are strings, exactly as stored; else NULL."""
+    parsed = F.from_json(payload, ", ".join(f"`{f}` variant" for f in fields))
+    return [F.when(F.schema_of_variant(parsed[f]) == "STRING", F.variant_get(parsed[f], "$", "string")) for f in fields]
+
+
 def with_symbol(record: Column, symbol: Column) -> Column:
     """Set key ``symbol`` of a record (added when absent)."""
     return F.map_concat(F.map_filter(record, lambda k, v: k != "symbol"),
