@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerkit.functions.text import strip_ws
-from layerkit.operators import history, sinks
+from layerkit.operators import digests, history, sinks
 from layerkit.operators.sinks import Lakehouse
 from layerkit.plans import defaults
 from layerkit.plans.profiles import ok_lookups
@@ -61,6 +61,19 @@ def company_scd2_dated(spark: SparkSession, base_dir: str, run_date: dt.date = d
     return spark.table(table).select(*DIM_COLUMNS)
 
 
+def company_load_differences(spark: SparkSession, base_dir: str, run_date: dt.date = defaults.RUN_DATE) -> DataFrame:
+    """Rows that a load of the company batch takes out of the dimension or puts into it.
+
+    Both states are stored with digests, and only parts with different digests are compared.
+    """
+    root = new_run_dir(spark, "company_load_differences")
+    before = dimension(spark, base_dir)
+    after = history.scd2_dated(before, changes(spark, base_dir), KEYS, run_date).select(*DIM_COLUMNS)
+    for state, name in ((before, "before"), (after, "after")):
+        digests.store_with_digests(state, KEYS, f"{root}/{name}")
+    return digests.stored_differences(spark, f"{root}/before", f"{root}/after")
+
+
 def company_dim_day_partitions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the dimension partitioned by effective date; count rows per partition."""
     lake = Lakehouse(spark, new_run_dir(spark, "company_dim_day_partitions"), new_namespace("lk"))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from layerkit.functions.text import strip_ws
+from layerkit.functions.times import MICROS_PER_DAY
+from layerkit.operators.sinks import rebalanced
 from layerkit.plans.country import BRONZE_COLUMNS, BRONZE_DDL, parse_country_files
 from layerkit.plans.profiles import latest_ok_per_symbol
 from layerkit.sources import records
@@ -112,32 +114,40 @@ def profile_stream_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- hourly attempt counts with a lateness allowance ------------------------------------
 
+HOURLY_DDL = "fetch_id bigint, window_start timestamp, late boolean, failed boolean"
+COUNTS_DDL = "window_start timestamp, attempts bigint, errors bigint, late_rows bigint"
+
+
 def stream_hourly_counts(spark: SparkSession, source: str, state_dir: str, max_files: int | None = None) -> str:
     """Count attempts per UTC hour of request time from the attempt stream.
 
     A row is on time when it arrives at most 24 hours after its hour closes,
-    by its own two times; late rows are counted apart. Each micro-batch writes
-    its distinct attempts, in four narrow columns, under its batch id. Copies
-    are dropped when the hours are added up, so the result does not depend on
-    the order of files, on batching or on restarts.
+    by its own two times; late rows are counted apart. The state holds each
+    attempt in four narrow columns, by week of request. A micro-batch reads only
+    the weeks that it has rows for and writes these weeks' counts anew, so closed
+    weeks are left alone, while a file that lands out of order still counts and
+    copies that land apart count once. Both writes replace those of an earlier
+    try of the same batch.
     """
-    parts = f"{state_dir}/partial_counts"
+    seen, counts = f"{state_dir}/seen_attempts", f"{state_dir}/hourly_counts"
     schema = _schema(spark, source)
-    stream = file_stream(spark, source, schema, max_files)
-    write = batch_writer(parts)
+    write_counts = batch_writer(counts)
 
     def count(batch: DataFrame, batch_id: int) -> None:
         start = F.timestamp_micros(F.floor(F.unix_micros("requested_at") / MICROS_PER_HOUR) * MICROS_PER_HOUR)
+        week = F.floor(F.unix_micros("requested_at") / (7 * MICROS_PER_DAY))
         end_plus = F.unix_micros(start) + MICROS_PER_HOUR + 24 * MICROS_PER_HOUR
         late = F.unix_micros("received_at") > end_plus
-        write(batch.select("fetch_id", start.alias("window_start"), late.alias("late"),
-                           F.col("error").isNotNull().alias("failed")).distinct(), batch_id)
+        rows = batch.select("fetch_id", start.alias("window_start"), late.alias("late"), F.col("error").isNotNull().alias("failed"),
+                            week.alias("week"), F.lit(batch_id).alias("batch")).distinct()
+        rebalanced(rows, "week").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("week", "batch").parquet(seen)
+        weeks = [f"{seen}/week={r.week}" for r in batch.select(week.alias("week")).distinct().collect()]
+        touched = spark.read.schema(HOURLY_DDL).option("basePath", seen).parquet(*weeks) if weeks else spark.createDataFrame([], HOURLY_DDL)
+        write_counts(hourly_counts(touched), batch_id)
 
-    run_available(stream, f"{state_dir}/checkpoints/hourly", count)
-    return parts
-
-
-HOURLY_DDL = "fetch_id bigint, window_start timestamp, late boolean, failed boolean"
+    run_available(file_stream(spark, source, schema, max_files), f"{state_dir}/checkpoints/hourly", count)
+    return counts
 
 
 def hourly_counts(attempts: DataFrame) -> DataFrame:
@@ -148,11 +158,17 @@ def hourly_counts(attempts: DataFrame) -> DataFrame:
         F.count(F.when(F.col("late"), 1)).alias("late_rows"))
 
 
+def latest_hourly_counts(spark: SparkSession, counts: str) -> DataFrame:
+    """Each hour's counts as the last micro-batch that had rows for it left them."""
+    written = read_batches(spark, counts, StructType.fromDDL(f"{COUNTS_DDL}, batch bigint"))
+    newest = F.max_by(F.struct("attempts", "errors", "late_rows"), "batch").alias("newest")
+    return written.groupBy("window_start").agg(newest).select("window_start", "newest.*")
+
+
 def fetch_hourly_stream_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly on-time attempts, errors and late rows from the attempt stream."""
     state = new_run_dir(spark, "fetch_hourly_stream_counts")
-    parts = stream_hourly_counts(spark, f"{base_dir.rstrip('/')}/profile_fetches.parquet", state)
-    return hourly_counts(read_batches(spark, parts, StructType.fromDDL(HOURLY_DDL)))
+    return latest_hourly_counts(spark, stream_hourly_counts(spark, f"{base_dir.rstrip('/')}/profile_fetches.parquet", state))
 
 
 # ---- listing rows -> distinct symbols per exchange and date ------------------------------

@@ -54,16 +54,24 @@ def test_country_stream_loads_each_file_once(spark, sf001):
     assert _as_counter(got) == _as_counter(want)
 
 
-def test_hourly_counts_do_not_depend_on_batching(spark, sf001):
+def test_hourly_counts_do_not_depend_on_batching_or_file_order(spark, sf001):
+    root = new_run_dir(spark, "stream-test")
+    fetches = spark.read.parquet(f"{sf001}/profile_fetches.parquet")
+    once = _as_counter(jobs.fetch_hourly_stream_counts(spark, sf001))
+    for label, order in {"in-order": [F.col("received_at")], "reversed": [F.col("received_at").desc()], "mixed": [F.hash("received_at")]}.items():
+        src = f"{root}/{label}"
+        _land_in_parts(fetches, src, 3, order)
+        counts = jobs.stream_hourly_counts(spark, src, f"{root}/state-{label}", max_files=1)
+        assert _as_counter(jobs.latest_hourly_counts(spark, counts)) == once
+    assert sum(r[1] + r[3] for r in once) == fetches.select("fetch_id").distinct().count()
+
+
+def test_hourly_counts_leave_weeks_without_new_rows_alone(spark, sf001):
     root = new_run_dir(spark, "stream-test")
-    src = f"{root}/landing"
     fetches = spark.read.parquet(f"{sf001}/profile_fetches.parquet")
-    _land_in_parts(fetches, src, 3, ["received_at", "fetch_id"])
-    parts = jobs.stream_hourly_counts(spark, src, f"{root}/state", max_files=1)
-    from pyspark.sql.types import StructType
-
-    got = jobs.hourly_counts(jobs.read_batches(spark, parts, StructType.fromDDL(jobs.HOURLY_DDL)))
-    once = jobs.fetch_hourly_stream_counts(spark, sf001)
-    assert _as_counter(got) == _as_counter(once)
-    total = once.agg(F.sum(F.col("attempts") + F.col("late_rows"))).first()[0]
-    assert total == fetches.select("fetch_id").distinct().count()
+    fetches.filter("requested_at < '2025-01-01'").coalesce(1).write.parquet(f"{root}/landing")
+    counts = jobs.stream_hourly_counts(spark, f"{root}/landing", f"{root}/state")
+    fetches.filter("requested_at >= '2025-01-09'").coalesce(1).write.mode("append").parquet(f"{root}/landing")
+    jobs.stream_hourly_counts(spark, f"{root}/landing", f"{root}/state")
+    first, second = (spark.read.parquet(f"{counts}/batch={i}").agg(F.min("window_start"), F.max("window_start")).first() for i in (0, 1))
+    assert first[1] < second[0]
