@@ -59,6 +59,27 @@ SENTENCES = {
     "AllRights": r"\ball rights reserved\b",
 }
 
+# Titles of whole licence texts, and the sentences that such texts end with. All between the two belongs to that text,
+# also where it speaks of other licences.
+TITLES = {
+    "GPL-1.0": r"\bgnu general public license version 1 february 1989\b",
+    "GPL-2.0": r"\bgnu general public license version 2 june 1991\b",
+    "GPL-3.0": r"\bgnu general public license version 3 29 june 2007\b",
+    "AGPL-3.0": r"\bgnu affero general public license version 3 19 november 2007\b",
+    "LGPL": r"\bgnu (library|lesser) general public license version (2 june 1991|2 1 february 1999|3 29 june 2007)\b",
+    "GFDL-1.2": r"\bgnu free documentation license version 1 2 november 2002\b",
+    "GFDL-1.3": r"\bgnu free documentation license version 1 3 3 november 2008\b",
+    "MPL-1.1": r"^mozilla public license version 1 1$",
+    "MPL-2.0": r"^mozilla public license version 2 0$",
+    "Artistic": r"^the artistic license( preamble)?$",
+}
+TEXT_END = (r"(?<=general public license )(instead of this license|to permit their use in free software)$|^that s all there is to it$"
+            r"|\bauthorization for you to choose that version for the library$|\boriginal code source code for your modifications\b"
+            r"|\bincompatible with secondary licenses as defined by the mozilla public license\b"
+            r"|\bthis package is provided as is and without any express or implied warranties\b"
+            r"|\bfor more information on this and how to apply and follow the gnu agpl see\b")
+SENTENCES |= {f"Title-{name}": p for name, p in TITLES.items()} | {"TextEnd": TEXT_END}
+
 # Licences by their normalised names in SPDX tags.
 TAGS = {
     "Apache-2.0": r"apache 2 0", "MIT": r"mit(?! 0\b)", "ISC": r"isc", "BSD-3-Clause": r"bsd 3 clause", "BSD-2-Clause": r"bsd 2 clause",
@@ -75,8 +96,12 @@ RULES = [
     ("MITGrant MITNotice MITDisclaimer MITLiability", "MIT"),
     ("MITGrant MITNotice MITDisclaimer", "MIT"),
     ("ISCGrant", "ISC"),
+    ("AllRights BSDGrant BSDSource BSDBinary BSDEndorse", "BSD-3-Clause"),
+    ("AllRights BSDGrant BSDSource BSDBinary", "BSD-2-Clause"),
     ("BSDGrant BSDSource BSDBinary BSDEndorse", "BSD-3-Clause"),
     ("BSDGrant BSDSource BSDBinary", "BSD-2-Clause"),
+    ("MITGrant", "MIT"),
+    ("BSDGrant", "BSD"),
     ("ApacheGrant", "Apache-2.0"),
     ("ApacheRef", "Apache-2.0"),
     ("MITRef", "MIT"),
@@ -99,6 +124,7 @@ RULES = [
     ("Unlicense", "Unlicense"),
     ("AllRights", "All-Rights-Reserved"),
     *[(f"Tag-{name}", name) for name in TAGS],
+    *[(f"Title-{name}", name) for name in TITLES],
 ]
 
 # A text without any of these holds no known sentence, so its sentences need no look.
@@ -129,12 +155,22 @@ def _identifiers(sentence: Column) -> Column:
     return F.transform(F.array(known), lambda k: F.when(F.size(k) > 0, k).otherwise(unknown))[0]
 
 
+def _without_whole_texts(sequence: Column) -> Column:
+    """Take whole licence texts, from title to end, out of a sequence; return the rest and their licences."""
+    marked = F.replace(F.replace(sequence, F.lit("|Title-"), F.lit("<")), F.lit("|TextEnd|"), F.lit(">"))
+    whole = r"<([^|<>]+)\|[^<>]*>"
+
+    def taken(m: Column) -> Column:
+        rest = F.replace(F.regexp_replace(m, whole, "#"), F.lit("<"), F.lit("|Title-"))
+        return F.struct(rest.alias("rest"), F.regexp_extract_all(m, F.lit(whole), F.lit(1)).alias("licenses"))
+    return F.transform(F.array(marked), taken)[0]
+
+
 def _apply_rules(identifiers: Column) -> Column:
-    """Fold the ordered rules over the identifier sequence, written as ``|A|B|``."""
+    """Fold the ordered rules over the identifier sequence, written as ``|A||B|``, once whole texts are taken out."""
     rules = F.array(*[F.struct(F.lit("|" + "||".join(s.split()) + "|").alias("sequence"), F.lit(name).alias("license"))
                       for s, name in RULES])
-    start = F.struct(F.concat_ws("", F.transform(identifiers, lambda i: F.concat(F.lit("|"), i, F.lit("|")))).alias("rest"),
-                     F.array().cast("array<string>").alias("licenses"))
+    start = _without_whole_texts(F.concat_ws("", F.transform(identifiers, lambda i: F.concat(F.lit("|"), i, F.lit("|")))))
 
     def step(state: Column, rule: Column) -> Column:
         hit = F.contains(state["rest"], rule["sequence"])
@@ -149,7 +185,8 @@ def with_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     ``license_sentences`` lists the identifiers of licence sentences in the
     order of the text, ``Unknown`` for one that speaks of a licence but is not
-    known. ``licenses`` lists each recognised licence once, in rule order. Both
+    known. ``licenses`` lists each recognised licence once: those with their whole
+    text first, then the others in rule order. Both
     are empty for null texts and texts without such sentences.
     """
     text = F.col(text_col)
