@@ -20,7 +20,7 @@ from layerkit.operators import cleaning, history, numbering, sinks
 from layerkit.operators.sinks import Lakehouse
 from layerkit.plans import defaults
 from layerkit.sources import csv_text
-from layerkit.sources.tables import read_table, require_table
+from layerkit.sources.tables import read_table, require_stored_columns, require_table
 from layerkit.workspace import new_namespace, new_run_dir
 
 log = logging.getLogger(__name__)
@@ -368,7 +368,7 @@ def landing_to_bronze(spark: SparkSession, base_dir: str,
 def land_objects(rows: DataFrame, landing_root: str, ts: str = "ingested_time") -> None:
     """One landing object (folder) per batch time, named by date and time in UTC."""
     label = F.concat(batch_date(ts, "UTC"), F.lit("_"), F.unix_micros(F.col(ts)).cast("string"))
-    (rows.withColumn("batch", F.concat(F.lit(COUNTRY_FILE_PREFIX), label))
+    (sinks.rebalanced(rows.withColumn("batch", F.concat(F.lit(COUNTRY_FILE_PREFIX), label)), "batch")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(landing_root))
 
@@ -385,15 +385,14 @@ def landing_objects(spark: SparkSession, landing_root: str) -> list[str]:
 def load_landing(spark: SparkSession, objects: list[str], landing_root: str, table: str, path: str) -> None:
     """Load landing objects into a bronze table, replacing only their partitions.
 
-    The required columns are checked before anything is written.
+    The required columns are checked in every object before anything is written.
     """
     if not objects:
         return
-    for one in objects:
-        cleaning.require_columns(spark.read.parquet(one), spark.table(table).columns)
+    required = spark.table(table).columns
+    require_stored_columns(spark, objects, required)
     landed = spark.read.option("basePath", landing_root).parquet(*objects).drop("batch")
-    cleaning.require_columns(landed, spark.table(table).columns)
-    sinks.overwrite_partitions(landed, table, path, "ingested_time", required=spark.table(table).columns)
+    sinks.overwrite_partitions(landed, table, path, "ingested_time", required=required)
 
 
 # ---- reference SQL (DuckDB) for the jobs above; tables are views by name -------------

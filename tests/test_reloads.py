@@ -14,6 +14,7 @@ from layerkit.operators import sinks
 from layerkit.plans import country, customers, profiles
 from layerkit.sources import csv_text, html_tables, records
 from layerkit.streaming import jobs
+from layerkit.sources import tables
 from layerkit.workspace import new_namespace, new_run_dir
 
 
@@ -82,6 +83,37 @@ def test_landing_object_without_a_column_stops_the_load(spark):
     assert spark.table(table).count() == 1
 
 
+def test_loading_more_landing_objects_takes_no_more_jobs(spark):
+    def jobs_for(n):
+        root = new_run_dir(spark, "landing")
+        lake = sinks.Lakehouse(spark, root, new_namespace("t"))
+        table, path = lake.table("bronze", "x"), lake.path("bronze", "x")
+        rows = spark.createDataFrame([("a", dt.datetime(2025, 1, 1 + i)) for i in range(n)], "iso2 string, ingested_time timestamp")
+        sinks.create_table_as(rows.limit(1), table, path, "ingested_time")
+        country.land_objects(rows, f"{root}/landing")
+        objects = country.landing_objects(spark, f"{root}/landing")
+        spark.sparkContext.setJobGroup(root, "load")
+        country.load_landing(spark, objects, f"{root}/landing", table, path)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert len(objects) == spark.table(table).count() == n
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(root))
+
+    assert 0 < jobs_for(30) <= jobs_for(12)
+
+
+def test_stored_columns_are_required_of_every_file(spark, monkeypatch):
+    root = new_run_dir(spark, "stored")
+    rows = spark.createDataFrame([("a", 1)], "x string, y long")
+    rows.write.parquet(f"{root}/1")
+    rows.write.parquet(f"{root}/2")
+    tables.require_stored_columns(spark, [f"{root}/1", f"{root}/2"], ["x", "y"])
+    rows.drop("y").write.mode("append").parquet(f"{root}/2")
+    for size in (tables.SMALL_FILE_BYTES, 0):
+        monkeypatch.setattr(tables, "SMALL_FILE_BYTES", size)
+        with pytest.raises(ValueError, match="missing required columns: y in .*/2"):
+            tables.require_stored_columns(spark, [f"{root}/1", f"{root}/2"], ["x", "y"])
+
+
 def test_hourly_counts_ignore_copies_and_judge_each_row_by_its_times(spark):
     hour = dt.datetime(2025, 1, 1, 5)
     rows = [(1, hour, False, False), (1, hour, False, False), (2, hour, False, True), (3, hour, True, True)]
