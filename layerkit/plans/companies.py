@@ -150,12 +150,14 @@ def match_companies(profiles: DataFrame, companies: DataFrame) -> DataFrame:
 
     Companies are first reduced to one row per shared value and profiles to
     their distinct identities, so neither a common value nor a ticker with
-    many lookups multiplies rows.
+    many lookups multiplies rows. Profiles are stored first, because they are
+    read twice and taking their payloads apart costs most of the time.
     """
     holders = _evidence(companies, "company_key", "company_symbol").groupBy("value").agg(
         F.min(F.struct("company_key", "company_symbol")).alias("company"),
         F.count_distinct("company_key").alias("sharing"))
-    identified = profiles.withColumn("identity", F.to_json(F.struct("names", "phone", "website")))
+    identified = sinks.staged(profiles.withColumn("identity", F.to_json(F.struct("names", "phone", "website"))),
+                              new_run_dir(profiles.sparkSession, "identified-profiles"))
     distinct = identified.select("identity", "names", "phone", "website").distinct()
     scored = _evidence(distinct, "identity").join(holders, "value").select(
         "identity", "company.*", "matched_on", (F.col("weight") / F.col("sharing")).alias("score"))

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from layerkit.operators.similarity import similar_texts
+from layerkit.operators.similarity import candidate_pairs, similar_texts
 from layerkit.plans import partners
 from layerkit.plans.companies import identity_columns
 
@@ -36,6 +36,14 @@ def test_similar_texts_match_brute_force(spark):
     assert len(expected) > 100 and sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_a_word_that_all_texts_share_makes_no_candidates(spark):
+    pick = random.Random(4)
+    names = ["".join(pick.choice("abdegiklmnorsuvz") for _ in range(8)) + "therapeutics" for _ in range(400)]
+    lefts, rights = (spark.createDataFrame([(t,) for t in side], "text string") for side in (names[:200], names[200:]))
+    assert candidate_pairs(lefts, rights).count() < 400
+    assert candidate_pairs(lefts, lefts).distinct().count() >= 200
+
+
 ROW = "id long, short string, full string, phone string, website string"
 
 
