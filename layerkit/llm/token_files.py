@@ -20,13 +20,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from layerkit.llm.vocabularies import vocabulary_file
-from layerkit.llm.word_cache import WordCache, join_lists, row_blocks, split_words, with_column_by_blocks
+from layerkit.llm.word_cache import WordCache, join_lists, join_runs, numbered_words, row_blocks, with_column_by_blocks
 from layerkit.llm.worker_models import held_model
 from layerkit.sources.tables import read_table
 from layerkit.workspace import new_run_dir
@@ -46,11 +48,29 @@ LAYOUT = {
 _RUN_OF_SPACES = (r" ([\s\v\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]|$)")
 
 
+# Where byte-level tokenizers cut a text before they merge bytes.
+_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# UTF-8 has no byte 255, so it can stand between pieces.
+_PIECE_END = b"\xff".decode("utf-8", "surrogateescape")
+
+
+def _byte_letters() -> np.ndarray:
+    """The character that stands for each byte in byte-level vocabularies, and a space for the end of a piece."""
+    shown = np.array([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
+    letters = np.zeros(256, dtype="<u2")
+    letters[shown] = shown
+    letters[letters == 0] = 256 + np.arange(256 - len(shown))
+    letters[0xFF] = 0x20
+    return letters
+
+
 class SpacedTokenizer:
-    """Encode texts with a stored byte-level tokenizer, each distinct word once.
+    """Encode texts with a stored byte-level tokenizer, each distinct piece of a word once.
 
     Such a tokenizer starts a new piece at every single space, so a text can be
-    encoded word by word. Texts with runs of white space are encoded whole.
+    encoded word by word. Distinct words are cut into pieces as the tokenizer
+    does, and its model merges the bytes of pieces that are new. Texts with runs
+    of white space or special tokens are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -58,40 +78,58 @@ class SpacedTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.merger = Tokenizer(self.tokenizer.model)
+        self.merger.pre_tokenizer = WhitespaceSplit()
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         names = self.tokenizer.get_vocab(with_added_tokens=True)
         self.n_bytes = np.zeros(max(names.values()) + 1, dtype=np.int64)
         for name, i in names.items():
             self.n_bytes[i] = len(name)
-        self.words = WordCache(self._encode_words)
-
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        """Encode words that each follow a space as one text and cut the ids at the words' ends."""
-        ids = np.array(self._encode([" " + " ".join(words)])[0] if words else [], dtype=np.int32)
-        ends = np.cumsum([len(w.encode()) + 1 for w in words])
+        self.letters = _byte_letters()
+        self.pieces = WordCache(self._encode_pieces)
+
+    def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
+        """Encode pieces as one text in the letters of the vocabulary and cut the ids at the pieces' ends."""
+        joined = np.frombuffer("".join(p + _PIECE_END for p in pieces).encode("utf-8", "surrogateescape"), dtype=np.uint8)
+        text = self.letters[joined].tobytes().decode("utf-16-le")
+        ids = np.array(self.merger.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.int32)
+        ends = np.flatnonzero(joined == 0xFF) - np.arange(len(pieces))
         cuts = np.searchsorted(np.cumsum(self.n_bytes[ids]), ends, "left") + 1
         data, start = ids.tobytes(), 0
         for cut in (4 * cuts).tolist():
             yield data[start:cut]
             start = cut
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Token ids of words that each follow a space."""
+        text = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words), " ")[0].as_py()
+        pieces = _PIECES.findall(" " + text) if len(words) else []
+        distinct = list(dict.fromkeys(pieces))
+        numbers = np.fromiter(map(dict(zip(distinct, range(len(distinct)))).__getitem__, pieces), np.int64, len(pieces))
+        piece_ends = np.cumsum(pc.binary_length(pa.array(distinct, pa.string())).to_numpy()[numbers], dtype=np.int64)
+        word_ends = np.cumsum(pc.binary_length(words).to_numpy() + 1, dtype=np.int64)
+        offsets = np.append(0, np.searchsorted(piece_ends, word_ends) + 1)
+        return join_lists(self.pieces.look_up(distinct), numbers, offsets)
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
         """Token ids of each text, followed by ``end_id``."""
         texts = texts.fill_null("")
         whole = pc.match_substring_regex(texts, _RUN_OF_SPACES)
-        words, numbers, offsets = split_words(pc.if_else(whole, "", texts))
-        starts = pc.if_else(whole, texts, pa.array(words, texts.type).take(pa.array(numbers[offsets[:-1]]))).to_pylist()
+        for token in self.special:
+            whole = pc.or_(whole, pc.match_substring(texts, token))
+        words, numbers, offsets = numbered_words(pc.if_else(whole, "", texts))
+        starts = pc.if_else(whole, texts, words.take(pa.array(numbers[offsets[:-1]]))).to_pylist()
         numbers = numbers.astype(np.int64)
         numbers[offsets[:-1]] = len(words) + np.arange(len(texts))
         after_space = np.bincount(numbers, minlength=len(words))[: len(words)] > 0
-        lists = [b""] * len(words) + [np.array(ids, dtype=np.int32).tobytes() for ids in self._encode(starts)]
-        places = np.flatnonzero(after_space).tolist()
-        for place, ids in zip(places, self.words.look_up([words[i] for i in places])):
-            lists[place] = ids
-        numbers = np.insert(numbers, offsets[1:], len(lists))
-        return join_lists([*lists, np.int32(end_id).tobytes()], numbers, offsets + np.arange(len(offsets)))
+        known = self._encode_words(words.filter(pa.array(after_space)))
+        first = [e.ids for e in self.tokenizer.encode_batch_fast(starts, add_special_tokens=False)]
+        sizes = np.zeros(len(words) + len(texts) + 1, dtype=np.int64)
+        sizes[: len(words)][after_space] = np.diff(known.offsets.to_numpy())
+        sizes[len(words) :] = [*map(len, first), 1]
+        flat = np.concatenate([known.values.to_numpy(), *(np.array(ids, dtype=np.int32) for ids in first), np.array([end_id], dtype=np.int32)])
+        numbers = np.insert(numbers, offsets[1:], len(sizes) - 1)
+        return join_runs(flat, sizes, numbers, offsets + np.arange(len(offsets)))
 
 
 def tokenizer_at(path: str) -> SpacedTokenizer:

@@ -19,11 +19,17 @@ LONGEST_WORD = 48
 BLOCK_BYTES = 1 << 21
 
 
-def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+def numbered_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Distinct space-separated words, the number of each word in order, and where each text begins."""
     parts = pc.split_pattern(texts.fill_null(""), " ")
     words = pc.dictionary_encode(parts.flatten())
-    return words.dictionary.to_pylist(), words.indices.to_numpy(), parts.offsets.to_numpy() - parts.offsets[0].as_py()
+    return words.dictionary, words.indices.to_numpy(), parts.offsets.to_numpy() - parts.offsets[0].as_py()
+
+
+def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Like :func:`numbered_words`, with the words as Python strings."""
+    words, numbers, offsets = numbered_words(texts)
+    return words.to_pylist(), numbers, offsets
 
 
 class WordCache(dict):
@@ -57,8 +63,12 @@ class WordCache(dict):
 def join_lists(lists: list[bytes], numbers: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     """Replace each number by its list of 32-bit ids (as bytes) and join the lists of each text."""
     sizes = np.fromiter(map(len, lists), np.int64, len(lists)) // 4
+    return join_runs(np.frombuffer(b"".join(lists), dtype=np.int32), sizes, numbers, offsets)
+
+
+def join_runs(flat: np.ndarray, sizes: np.ndarray, numbers: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    """Like :func:`join_lists`, for lists that lie end to end in ``flat`` and have these sizes."""
     starts = np.cumsum(sizes) - sizes
-    flat = np.frombuffer(b"".join(lists), dtype=np.int32)
     taken = sizes[numbers]
     ends = np.concatenate(([0], np.cumsum(taken)))
     place = np.arange(ends[-1]) + np.repeat(starts[numbers] - ends[:-1], taken)
